@@ -1,0 +1,20 @@
+"""Reference SQL for queries whose result plain SQL can state.
+
+Each file in ``plans/sql`` is a DuckDB query over the data set's tables,
+registered as views under their own names (``ride_stage``, ``ride_current``,
+``ride_loads``, ``feed_columns``, ...). The tests run these queries and compare
+their rows with the Spark jobs of the same name.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def all_queries() -> dict[str, str]:
+    folder = resources.files("ridelake.plans") / "sql"
+    out = {}
+    for item in sorted(folder.iterdir(), key=lambda p: p.name):
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text(encoding="utf-8")
+    return out
