@@ -187,4 +187,4 @@ def driver_group_booking_stats(stage: DataFrame, customers: DataFrame, drivers:
     return (drivers.join(per, "driver_id", "left")
             .select("driver_id", "driver_ratings", "vehicle_type",
                     F.coalesce("fact_rows", F.lit(0)).cast("long").alias("fact_rows"),
-                    (F.col("_sum") / F.col("_cnt")).cast("double").alias("avg_booking_value")))
+                    (F.col("_sum").cast("double") / F.col("_cnt")).alias("avg_booking_value")))

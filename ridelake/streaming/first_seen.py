@@ -19,6 +19,7 @@ COLUMNS = ["booking_id", "load_id", "line_no", "booking_status"]
 
 
 def first_records(stream: DataFrame) -> DataFrame:
+    """Least (load, line) record per booking id; records sharing both come in status order, NULL first."""
     firsts = (stream.where(F.col("booking_id").isNotNull())
               .groupBy("booking_id")
               .agg(F.min(F.struct("load_id", "line_no", "booking_status")).alias("_f")))
