@@ -54,9 +54,11 @@ def parse_date(c) -> Parsed:
 
 def parse_time(c) -> Parsed:
     c = _col(c)
-    parts = [F.regexp_extract(c, TIME_SHAPE, i).try_cast("int") for i in (1, 2, 3)]
-    ok = c.rlike(TIME_SHAPE) & (parts[0] <= 23) & (parts[1] <= 59) & (parts[2] <= 59)
-    value = F.when(ok, F.format_string("%02d:%02d:%02d", *parts))
+    parts = F.split(c, ":")
+    h, m, s = (F.get(parts, i) for i in (0, 1, 2))
+    ok = (c.rlike(TIME_SHAPE) & (h.try_cast("int") <= 23) & (m.try_cast("int") <= 59)
+          & (s.try_cast("int") <= 59))
+    value = F.when(ok, F.concat_ws(":", F.lpad(h, 2, "0"), F.lpad(m, 2, "0"), F.lpad(s, 2, "0")))
     return Parsed(value, ~is_blank(c) & ~F.coalesce(ok, F.lit(False)), "invalid time")
 
 
@@ -98,6 +100,24 @@ def lenient_value(col: FeedColumn, source=None) -> Column:
     return parse_column(col, source).value
 
 
+def failed_from(col: FeedColumn, raw: Column, value: Column) -> Column:
+    """The failure flag of a column computed from its text and its already parsed value.
+
+    Parsers return NULL for blank and for malformed text, so a parsed column failed
+    exactly when its text is not blank and its value is NULL; limited text fails
+    when it is too long once trailing spaces are cut.
+    """
+    if col.typed_type == "VARCHAR":
+        if col.max_length is None:
+            return F.lit(False)
+        return F.coalesce(F.length(F.rtrim(raw)) > col.max_length, F.lit(False))
+    return ~is_blank(raw) & value.isNull()
+
+
+def reason(col: FeedColumn) -> str:
+    return {"DATE": "invalid date", "TIME": "invalid time", "DECIMAL": "invalid number"}.get(col.typed_type, "too long")
+
+
 def typed_columns(layout=FEED_LAYOUT) -> list[Column]:
     return [parse_column(c).value.alias(c.name) for c in layout]
 

@@ -329,12 +329,22 @@ def approx_top_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_pickups(tables.stage(spark, data_dir))
 
 
+def _scored(spark: SparkSession, data_dir: str, job: str, model) -> DataFrame:
+    """Fit on persisted bookings, write the scores and return them read back."""
+    wh = _wh(spark, data_dir, job)
+    bookings = _bookings(spark, data_dir).persist()
+    try:
+        return wh.store.replace("scores", model(bookings))
+    finally:
+        bookings.unpersist()
+
+
 def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.cancellation_risk(_bookings(spark, data_dir))
+    return _scored(spark, data_dir, "cancellation_risk_model", models.cancellation_risk)
 
 
 def booking_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.booking_value(_bookings(spark, data_dir))
+    return _scored(spark, data_dir, "booking_value_model", models.booking_value)
 
 
 # -- streaming ------------------------------------------------------------------------------
@@ -349,7 +359,7 @@ def _replay(spark: SparkSession, data_dir: str, job: str, start, one_load_per_ba
             feed.run_available(lambda: start(feed.stage_stream(spark, source), wh.store, checkpoint))
     else:
         feed.publish_all(stage, source)
-        feed.run_available(lambda: start(feed.stage_stream(spark, source, max_files=4), wh.store, checkpoint))
+        feed.run_available(lambda: start(feed.stage_stream(spark, source, max_files=64), wh.store, checkpoint))
     return wh
 
 

@@ -13,10 +13,12 @@ down per partition before the shuffle) and once for the anti-join of the upsert.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.casts import failure_list, parse_column
+from ..functions.casts import failed_from, parse_column, reason
 from ..layout import FEED_COLUMNS, FEED_LAYOUT, LINEAGE_COLUMNS
 from ..operators.latest import booking_order, latest_per_key
 from ..operators.upsert import upsert
@@ -26,9 +28,23 @@ QUARANTINE_COLUMNS = ["load_id", "line_no", "column", "reason"]
 
 
 def cast_stage(stage: DataFrame, layout=FEED_LAYOUT) -> DataFrame:
-    """Typed feed columns, lineage and ``_failures`` (array of column and reason)."""
-    typed = [parse_column(c).value.alias(c.name) for c in layout]
-    return stage.select(*typed, *LINEAGE_COLUMNS, failure_list(layout).alias("_failures"))
+    """Typed feed columns, lineage and ``_failures`` (array of column and reason).
+
+    Every value is parsed once: a first projection parses, a second derives the
+    failure list from the parsed values and the text. The ``observe`` node records
+    row and failure counts as query metrics and keeps later filters above it, so a
+    filter on ``_failures`` does not pull a second copy of the parsing below it.
+    """
+    checked = [c for c in layout if c.typed_type != "VARCHAR" or c.max_length is not None]
+    parsed = stage.select(*[parse_column(c).value.alias(c.name) for c in layout], *LINEAGE_COLUMNS,
+                          *[F.col(c.name).alias(f"_raw_{c.name}") for c in checked])
+    items = [F.when(failed_from(c, F.col(f"_raw_{c.name}"), F.col(c.name)),
+                    F.struct(F.lit(c.name).alias("column"), F.lit(reason(c)).alias("reason")))
+             for c in checked]
+    out = parsed.select(*[c.name for c in layout], *LINEAGE_COLUMNS,
+                        F.filter(F.array(*items), lambda x: x.isNotNull()).alias("_failures"))
+    return out.observe(f"cast_checks_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"),
+                       F.count_if(F.size("_failures") > 0).alias("failed_rows"))
 
 
 def good_rows(casted: DataFrame) -> DataFrame:

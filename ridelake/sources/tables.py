@@ -17,16 +17,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that is stored in fewer pieces than the cluster has cores.
+
+    A Parquet file is split by row group, so a table written as one large row group
+    is read by one task and every per-row step before the first shuffle would run
+    on one core. Such an input is spread evenly over the cores. A table of many
+    files already has enough pieces and is left alone, so this never adds a
+    shuffle of a large input.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ride_stage")
+    return spread(read_table(spark, data_dir, "ride_stage"))
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ride_current")
+    return spread(read_table(spark, data_dir, "ride_current"))
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ride_lines")
+    return spread(read_table(spark, data_dir, "ride_lines"))
 
 
 def loads(spark: SparkSession, data_dir: str) -> DataFrame:
