@@ -31,48 +31,53 @@ def _quote_parity(line: Column) -> Column:
     return ((F.length(line) - F.length(F.regexp_replace(line, '"', ""))) % 2).cast("int")
 
 
-def _block_running(df: DataFrame, value: str, out: str, how: str) -> DataFrame:
-    """Running ``how`` (sum or max) of ``value`` over earlier blocks of the same file."""
-    w = Window.partitionBy("file_name").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    fn = F.sum if how == "sum" else F.max
-    return df.withColumn(out, fn(value).over(w))
-
-
 def records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One row per CSV record: ``file_name``, ``start_line``, ``record_index`` (the
-    header is 1), ``line_count`` and ``record`` (its lines joined by a line break)."""
+    header is 1), ``line_count`` and ``record`` (its lines joined by a line break).
+
+    Inside each block a window computes, for both possible states at the block's
+    start (inside or outside a quoted field), which lines start a record, the
+    latest start so far and the number of starts so far. One small per-block
+    table then fixes each block's real starting state from the parities of the
+    blocks before it, and a join picks the right scenario for every line. Only
+    one shuffle moves the lines; the block table has one row per block.
+    """
     base = lines.select("file_name", "line_no", "line",
                         _quote_parity(F.col("line")).alias("_q"),
                         F.floor((F.col("line_no") - 1) / block_lines).cast("long").alias("_blk"))
-
-    # Level 1: parity of every block, then whether a record is open at each block's start.
-    blocks = base.groupBy("file_name", "_blk").agg(F.sum("_q").alias("_bq"))
-    blocks = _block_running(blocks, "_bq", "_open_in", "sum").select(
-        "file_name", "_blk", (F.coalesce(F.col("_open_in"), F.lit(0)) % 2).alias("_open_in"))
-
-    # Level 2: inside a block, the quote parity before each line decides if it starts a record.
     w = Window.partitionBy("file_name", "_blk").orderBy("line_no")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    marked = (base.join(blocks, ["file_name", "_blk"])
-              .withColumn("_open_before", (F.col("_open_in") + F.coalesce(F.sum("_q").over(before), F.lit(0))) % 2)
-              .withColumn("_is_start", F.col("_open_before") == 0)
-              .withColumn("_ends", ((F.col("_open_before") + F.col("_q")) % 2) == 0)
-              .withColumn("_last_start", F.max(F.when(F.col("_is_start"), F.col("line_no"))).over(upto))
-              .withColumn("_starts_upto", F.sum(F.col("_is_start").cast("long")).over(upto)))
-
-    # Record starts of earlier blocks: the latest start line and how many starts there were.
-    block_starts = marked.groupBy("file_name", "_blk").agg(
-        F.max(F.when(F.col("_is_start"), F.col("line_no"))).alias("_blk_last"),
-        F.sum(F.col("_is_start").cast("long")).alias("_blk_starts"))
-    block_starts = _block_running(block_starts, "_blk_last", "_prev_last", "max")
-    block_starts = _block_running(block_starts, "_blk_starts", "_prev_starts", "sum").select(
-        "file_name", "_blk", "_prev_last", F.coalesce("_prev_starts", F.lit(0)).alias("_prev_starts"))
-
-    placed = (marked.join(block_starts, ["file_name", "_blk"])
-              .select("file_name", "line_no", "line", "_is_start", "_ends",
-                      F.coalesce("_last_start", "_prev_last").alias("start_line"),
-                      (F.col("_prev_starts") + F.col("_starts_upto")).alias("record_index")))
+    before = (F.sum("_q").over(upto) - F.col("_q")) % 2  # quote parity of earlier lines in the block
+    scen = base.withColumn("_before", before)
+    # Scenario c: the block starts outside quotes, so a line starts a record when _before is even.
+    # Scenario o: the block starts inside a quoted field, so a line starts a record when _before is odd.
+    for tag, parity in (("c", 0), ("o", 1)):
+        starts = F.col("_before") == parity
+        scen = (scen.withColumn(f"_last_{tag}", F.max(F.when(starts, F.col("line_no"))).over(upto))
+                    .withColumn(f"_count_{tag}", F.sum(starts.cast("long")).over(upto)))
+
+    blocks = scen.groupBy("file_name", "_blk").agg(
+        (F.sum("_q") % 2).alias("_bq"),
+        F.max("_last_c").alias("_blast_c"), F.max("_count_c").alias("_bcount_c"),
+        F.max("_last_o").alias("_blast_o"), F.max("_count_o").alias("_bcount_o"))
+    wb = Window.partitionBy("file_name").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_open_in", F.coalesce(F.sum("_bq").over(wb), F.lit(0)) % 2)
+    blocks = (blocks
+              .withColumn("_blast", F.when(F.col("_open_in") == 0, F.col("_blast_c")).otherwise(F.col("_blast_o")))
+              .withColumn("_bcount", F.when(F.col("_open_in") == 0, F.col("_bcount_c")).otherwise(F.col("_bcount_o"))))
+    blocks = blocks.select("file_name", "_blk", "_open_in",
+                           F.max("_blast").over(wb).alias("_prev_last"),
+                           F.coalesce(F.sum("_bcount").over(wb), F.lit(0)).alias("_prev_starts"))
+
+    closed = F.col("_open_in") == 0
+    placed = (scen.join(blocks, ["file_name", "_blk"])
+              .select("file_name", "line_no", "line",
+                      ((F.col("_open_in") + F.col("_before")) % 2 == 0).alias("_is_start"),
+                      ((F.col("_open_in") + F.col("_before") + F.col("_q")) % 2 == 0).alias("_ends"),
+                      F.coalesce(F.when(closed, F.col("_last_c")).otherwise(F.col("_last_o")),
+                                 F.col("_prev_last")).alias("start_line"),
+                      (F.col("_prev_starts") + F.when(closed, F.col("_count_c")).otherwise(F.col("_count_o")))
+                      .alias("record_index")))
 
     single = (placed.where(F.col("_is_start") & F.col("_ends"))
               .select("file_name", "start_line", "record_index", F.lit(1).alias("line_count"),
