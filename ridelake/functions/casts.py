@@ -13,7 +13,10 @@ text. The rules are those of the typed booking table:
   ``null``, ``N/A`` and a lone space fail;
 * limited text may exceed its limit only by trailing spaces, which are cut.
 
-Everything stays inside Spark's code-generated expressions; no Python runs per row.
+Every parser is one Spark SQL expression over a column name, so a whole
+projection is sent to the JVM as a few strings rather than thousands of
+expression-builder calls, and everything stays inside Spark's code-generated
+expressions; no Python runs per row.
 """
 
 from __future__ import annotations
@@ -25,9 +28,10 @@ from pyspark.sql import functions as F
 
 from ..layout import DECIMAL, FEED_LAYOUT, FeedColumn
 
+# Character classes instead of backslash escapes keep the patterns valid inside SQL text.
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 TIME_SHAPE = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
-NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_SHAPE = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 class Parsed(NamedTuple):
@@ -36,101 +40,140 @@ class Parsed(NamedTuple):
     reason: str
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def is_blank(c) -> Column:
+def blank_sql(name: str) -> str:
     """NULL or the empty string: both parse to NULL without failing."""
-    c = _col(c)
-    return c.isNull() | (c == F.lit(""))
+    c = quote(name)
+    return f"({c} IS NULL OR {c} = '')"
 
 
-def parse_date(c) -> Parsed:
-    c = _col(c)
-    value = F.when(c.rlike(DATE_SHAPE), F.try_to_date(c, "yyyy-M-d"))
-    return Parsed(value, ~is_blank(c) & value.isNull(), "invalid date")
+def date_sql(name: str) -> str:
+    c = quote(name)
+    return f"CASE WHEN {c} RLIKE '{DATE_SHAPE}' THEN try_to_date({c}, 'yyyy-M-d') END"
 
 
-def parse_time(c) -> Parsed:
-    c = _col(c)
-    parts = F.split(c, ":")
-    h, m, s = (F.get(parts, i) for i in (0, 1, 2))
-    ok = (c.rlike(TIME_SHAPE) & (h.try_cast("int") <= 23) & (m.try_cast("int") <= 59)
-          & (s.try_cast("int") <= 59))
-    value = F.when(ok, F.concat_ws(":", F.lpad(h, 2, "0"), F.lpad(m, 2, "0"), F.lpad(s, 2, "0")))
-    return Parsed(value, ~is_blank(c) & ~F.coalesce(ok, F.lit(False)), "invalid time")
+def time_sql(name: str) -> str:
+    c = quote(name)
+    h, m, s = (f"split_part({c}, ':', {i})" for i in (1, 2, 3))
+    ok = (f"{c} RLIKE '{TIME_SHAPE}' AND try_cast({h} AS INT) <= 23 AND try_cast({m} AS INT) <= 59 "
+          f"AND try_cast({s} AS INT) <= 59")
+    return f"CASE WHEN {ok} THEN concat_ws(':', lpad({h}, 2, '0'), lpad({m}, 2, '0'), lpad({s}, 2, '0')) END"
 
 
-def parse_decimal(c, dtype=DECIMAL) -> Parsed:
-    c = _col(c)
-    trimmed = F.trim(c)
-    value = F.when(trimmed.rlike(NUMBER_SHAPE), trimmed.try_cast(dtype))
-    return Parsed(value, ~is_blank(c) & value.isNull(), "invalid number")
+def decimal_sql(name: str, dtype=DECIMAL) -> str:
+    t = f"trim({quote(name)})"
+    return f"CASE WHEN {t} RLIKE '{NUMBER_SHAPE}' THEN try_cast({t} AS {dtype.simpleString()}) END"
 
 
-def limit_text(c, max_length: int | None) -> Parsed:
-    c = _col(c)
+def limit_sql(name: str, max_length: int | None) -> str:
+    c = quote(name)
     if max_length is None:
-        return Parsed(c, F.lit(False), "too long")
-    too_long = F.coalesce(F.length(F.rtrim(c)) > max_length, F.lit(False))
-    value = F.when(F.length(c) > max_length, F.substring(c, 1, max_length)).otherwise(c)
-    return Parsed(value, too_long, "too long")
+        return c
+    return f"CASE WHEN length({c}) > {max_length} THEN substring({c}, 1, {max_length}) ELSE {c} END"
 
 
-def parse_column(col: FeedColumn, source=None) -> Parsed:
-    """Parse one feed column by its declared type (``source`` defaults to the column itself)."""
+def too_long_sql(name: str, max_length: int | None) -> str:
+    if max_length is None:
+        return "false"
+    return f"coalesce(length(rtrim({quote(name)})) > {max_length}, false)"
+
+
+def value_sql(col: FeedColumn, source: str | None = None) -> str:
+    """The typed value of one feed column (``source`` names the text column, default the column)."""
     src = col.name if source is None else source
     if col.typed_type == "DATE":
-        return parse_date(src)
+        return date_sql(src)
     if col.typed_type == "TIME":
-        return parse_time(src)
+        return time_sql(src)
     if col.typed_type == "DECIMAL":
-        return parse_decimal(src)
-    return limit_text(src, col.max_length)
+        return decimal_sql(src)
+    return limit_sql(src, col.max_length)
+
+
+def failed_sql(col: FeedColumn, source: str | None = None, parsed: str | None = None) -> str:
+    """True only for malformed text: a parsed column whose non-blank text gives NULL, or
+    limited text longer than its limit once trailing spaces are cut. ``parsed`` may name
+    a column that already holds the parsed value, so the text is not parsed twice."""
+    src = col.name if source is None else source
+    if col.typed_type == "VARCHAR":
+        return too_long_sql(src, col.max_length)
+    value = quote(parsed) if parsed is not None else f"({value_sql(col, src)})"
+    return f"(NOT {blank_sql(src)} AND {value} IS NULL)"
+
+
+def reason(col: FeedColumn) -> str:
+    return {"DATE": "invalid date", "TIME": "invalid time", "DECIMAL": "invalid number"}.get(col.typed_type, "too long")
+
+
+def _parsed(value: str, failed: str, why: str) -> Parsed:
+    return Parsed(F.expr(value), F.expr(failed), why)
+
+
+def is_blank(name: str) -> Column:
+    return F.expr(blank_sql(name))
+
+
+def parse_date(name: str) -> Parsed:
+    return _parsed(date_sql(name), f"(NOT {blank_sql(name)} AND ({date_sql(name)}) IS NULL)", "invalid date")
 
 
-def lenient_value(col: FeedColumn, source=None) -> Column:
+def parse_time(name: str) -> Parsed:
+    return _parsed(time_sql(name), f"(NOT {blank_sql(name)} AND ({time_sql(name)}) IS NULL)", "invalid time")
+
+
+def parse_decimal(name: str, dtype=DECIMAL) -> Parsed:
+    v = decimal_sql(name, dtype)
+    return _parsed(v, f"(NOT {blank_sql(name)} AND ({v}) IS NULL)", "invalid number")
+
+
+def limit_text(name: str, max_length: int | None) -> Parsed:
+    return _parsed(limit_sql(name, max_length), too_long_sql(name, max_length), "too long")
+
+
+def parse_column(col: FeedColumn, source: str | None = None) -> Parsed:
+    """Parse one feed column by its declared type (``source`` names the text column)."""
+    return _parsed(value_sql(col, source), failed_sql(col, source), reason(col))
+
+
+def lenient_value(col: FeedColumn, source: str | None = None) -> Column:
     """Parsed value with malformed text read as NULL and text copied unchanged.
 
     The star schema reads staging this way: it never aborts on a bad value.
     """
+    src = col.name if source is None else source
     if col.typed_type == "VARCHAR":
-        return _col(col.name if source is None else source)
-    return parse_column(col, source).value
+        return F.col(src)
+    return F.expr(value_sql(col, src))
 
 
-def failed_from(col: FeedColumn, raw: Column, value: Column) -> Column:
-    """The failure flag of a column computed from its text and its already parsed value.
+def failure_items_sql(layout=FEED_LAYOUT, source=None, parsed=None) -> str:
+    """SQL array of ``struct(column, reason)`` for every value of the row that fails.
 
-    Parsers return NULL for blank and for malformed text, so a parsed column failed
-    exactly when its text is not blank and its value is NULL; limited text fails
-    when it is too long once trailing spaces are cut.
+    ``source`` and ``parsed`` map a column name to the column holding its text and
+    its parsed value (defaults: the column itself, parsed inline).
     """
-    if col.typed_type == "VARCHAR":
-        if col.max_length is None:
-            return F.lit(False)
-        return F.coalesce(F.length(F.rtrim(raw)) > col.max_length, F.lit(False))
-    return ~is_blank(raw) & value.isNull()
-
-
-def reason(col: FeedColumn) -> str:
-    return {"DATE": "invalid date", "TIME": "invalid time", "DECIMAL": "invalid number"}.get(col.typed_type, "too long")
+    items = []
+    for c in layout:
+        if c.typed_type == "VARCHAR" and c.max_length is None:
+            continue
+        src = source(c.name) if source else None
+        val = parsed(c.name) if parsed else None
+        items.append(f"CASE WHEN {failed_sql(c, src, val)} THEN named_struct('column', '{c.name}', "
+                     f"'reason', '{reason(c)}') END")
+    return f"filter(array({', '.join(items)}), x -> x IS NOT NULL)"
 
 
 def typed_columns(layout=FEED_LAYOUT) -> list[Column]:
-    return [parse_column(c).value.alias(c.name) for c in layout]
+    return [F.expr(value_sql(c)).alias(c.name) for c in layout]
 
 
 def failure_list(layout=FEED_LAYOUT) -> Column:
-    """Array of ``struct(column, reason)`` for every value of the row that fails."""
-    items = [F.when(p.failed, F.struct(F.lit(c.name).alias("column"), F.lit(p.reason).alias("reason")))
-             for c in layout for p in [parse_column(c)]]
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
+    return F.expr(failure_items_sql(layout))
 
 
 def any_failure(layout=FEED_LAYOUT) -> Column:
-    cond = F.lit(False)
-    for c in layout:
-        cond = cond | parse_column(c).failed
-    return cond
+    return F.expr(" OR ".join(failed_sql(c) for c in layout))

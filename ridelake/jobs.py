@@ -348,36 +348,31 @@ def booking_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- streaming ------------------------------------------------------------------------------
-def _replay(spark: SparkSession, data_dir: str, job: str, start, one_load_per_batch: bool):
-    """Replay staged loads into a stream source and run the query after each publication."""
+def _replay(spark: SparkSession, data_dir: str, job: str, start, max_files: int | None = None):
+    """Publish every staged load into a stream source (one folder per load) and run the
+    query over all of it; ``max_files`` bounds the files a micro-batch takes."""
     wh = _wh(spark, data_dir, job)
     stage = tables.stage(spark, data_dir)
     source, checkpoint = wh.store.path("stream_source"), wh.store.path("stream_checkpoint")
-    if one_load_per_batch:
-        for load in feed.load_ids(stage):
-            feed.publish_load(stage, source, load)
-            feed.run_available(lambda: start(feed.stage_stream(spark, source), wh.store, checkpoint))
-    else:
-        feed.publish_all(stage, source)
-        feed.run_available(lambda: start(feed.stage_stream(spark, source, max_files=64), wh.store, checkpoint))
+    feed.publish_all(stage, source)
+    feed.run_available(lambda: start(feed.stage_stream(spark, source, max_files=max_files), wh.store, checkpoint))
     return wh
 
 
 def stream_latest_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _replay(spark, data_dir, "stream_latest_booking",
                  lambda s, store, cp: current.start_current_table(s, store, cp, tables.layout(spark, data_dir)),
-                 one_load_per_batch=False)
+                 max_files=64)
     return current.current_table(wh.store)
 
 
 def stream_first_seen_booking(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _replay(spark, data_dir, "stream_first_seen_booking", first_seen.start_first_seen,
-                 one_load_per_batch=False)
+    wh = _replay(spark, data_dir, "stream_first_seen_booking", first_seen.start_first_seen, max_files=64)
     return first_seen.first_seen_table(wh.store)
 
 
 def stream_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _replay(spark, data_dir, "stream_hourly_status_counts", hourly.start_hourly, one_load_per_batch=True)
+    wh = _replay(spark, data_dir, "stream_hourly_status_counts", hourly.start_hourly)
     return hourly.hourly_table(wh.store)
 
 

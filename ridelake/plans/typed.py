@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.casts import failed_from, parse_column, reason
+from ..functions.casts import failure_items_sql, quote, value_sql
 from ..layout import FEED_COLUMNS, FEED_LAYOUT, LINEAGE_COLUMNS
 from ..operators.latest import booking_order, latest_per_key
 from ..operators.upsert import upsert
@@ -36,13 +36,10 @@ def cast_stage(stage: DataFrame, layout=FEED_LAYOUT) -> DataFrame:
     filter on ``_failures`` does not pull a second copy of the parsing below it.
     """
     checked = [c for c in layout if c.typed_type != "VARCHAR" or c.max_length is not None]
-    parsed = stage.select(*[parse_column(c).value.alias(c.name) for c in layout], *LINEAGE_COLUMNS,
-                          *[F.col(c.name).alias(f"_raw_{c.name}") for c in checked])
-    items = [F.when(failed_from(c, F.col(f"_raw_{c.name}"), F.col(c.name)),
-                    F.struct(F.lit(c.name).alias("column"), F.lit(reason(c)).alias("reason")))
-             for c in checked]
-    out = parsed.select(*[c.name for c in layout], *LINEAGE_COLUMNS,
-                        F.filter(F.array(*items), lambda x: x.isNotNull()).alias("_failures"))
+    parsed = stage.selectExpr(*[f"{value_sql(c)} AS {quote(c.name)}" for c in layout], *LINEAGE_COLUMNS,
+                              *[f"{quote(c.name)} AS {quote('_raw_' + c.name)}" for c in checked])
+    failures = failure_items_sql(layout, source=lambda n: f"_raw_{n}", parsed=lambda n: n)
+    out = parsed.selectExpr(*[quote(c.name) for c in layout], *LINEAGE_COLUMNS, f"{failures} AS _failures")
     return out.observe(f"cast_checks_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"),
                        F.count_if(F.size("_failures") > 0).alias("failed_rows"))
 

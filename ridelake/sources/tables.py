@@ -8,6 +8,8 @@ A data set folder holds one Parquet file or folder per table: ``ride_stage``
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..layout import FEED_LAYOUT, read_layout
@@ -17,23 +19,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Spread an input that is stored in fewer pieces than the cluster has cores.
 
     A Parquet file is split by row group, so a table written as one large row group
     is read by one task and every per-row step before the first shuffle would run
-    on one core. Such an input is spread evenly over the cores. A table of many
-    files already has enough pieces and is left alone, so this never adds a
-    shuffle of a large input.
+    on one core. Such an input is hash-partitioned over the cores on ``keys`` (all
+    columns by default); unlike a round-robin split this needs no sort of the rows
+    to stay deterministic when a task is retried. A table of many files already has
+    enough pieces and is left alone, so this never adds a shuffle of a large input.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *(keys or df.columns))
 
 
 def stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "ride_stage"))
+    return spread(read_table(spark, data_dir, "ride_stage"), ("load_id", "line_no"))
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +44,7 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "ride_lines"))
+    return spread(read_table(spark, data_dir, "ride_lines"), ("file_name", "line_no"))
 
 
 def loads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from ridelake.functions.text import flag_set, missing_to_null
 
 def run(spark, values, parser):
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    p = parser(F.col("v"))
+    p = parser("v")
     return [(r["value"], r["failed"]) for r in df.select(p.value.alias("value"), p.failed.alias("failed")).collect()]
 
 
@@ -39,7 +39,7 @@ def test_numbers(spark):
 
 def test_length_limit(spark):
     df = spark.createDataFrame([(v,) for v in ["abc", "abc  ", "abcde", " abcd", None]], "v string")
-    p = limit_text(F.col("v"), 4)
+    p = limit_text("v", 4)
     rows = [(r[0], r[1]) for r in df.select(p.value, p.failed).collect()]
     assert rows == [("abc", False), ("abc ", False), ("abcd", True), (" abc", True), (None, False)]
 
