@@ -30,7 +30,8 @@ from ..layout import DECIMAL, FEED_LAYOUT, FeedColumn
 
 # Character classes instead of backslash escapes keep the patterns valid inside SQL text.
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-TIME_SHAPE = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+# Hour 0-23, minute and second 0-59, each written with one or two digits.
+TIME_SHAPE = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])$"
 NUMBER_SHAPE = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -52,16 +53,15 @@ def blank_sql(name: str) -> str:
 
 
 def date_sql(name: str) -> str:
+    """Text of the date shape cast to a date; the cast rejects dates that do not exist."""
     c = quote(name)
-    return f"CASE WHEN {c} RLIKE '{DATE_SHAPE}' THEN try_to_date({c}, 'yyyy-M-d') END"
+    return f"CASE WHEN {c} RLIKE '{DATE_SHAPE}' THEN try_cast({c} AS DATE) END"
 
 
 def time_sql(name: str) -> str:
+    """Text of the time shape (ranges included) with each part padded to two digits."""
     c = quote(name)
-    h, m, s = (f"split_part({c}, ':', {i})" for i in (1, 2, 3))
-    ok = (f"{c} RLIKE '{TIME_SHAPE}' AND try_cast({h} AS INT) <= 23 AND try_cast({m} AS INT) <= 59 "
-          f"AND try_cast({s} AS INT) <= 59")
-    return f"CASE WHEN {ok} THEN concat_ws(':', lpad({h}, 2, '0'), lpad({m}, 2, '0'), lpad({s}, 2, '0')) END"
+    return f"CASE WHEN {c} RLIKE '{TIME_SHAPE}' THEN regexp_replace({c}, '(^|:)([0-9])(?=:|$)', '$10$2') END"
 
 
 def decimal_sql(name: str, dtype=DECIMAL) -> str:

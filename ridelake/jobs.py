@@ -94,7 +94,7 @@ def dedupe_restaged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_stage_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir, "cast_stage_quarantine")
     casted = typed.cast_stage(wh.staging(), wh.layout)
-    wh.store.append("quarantine/cast", typed.quarantine_rows(casted))
+    wh.store.append("quarantine/cast", typed.quarantine_rows(casted, wh.layout))
     return typed.good_rows(casted)
 
 

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.casts import failure_items_sql, quote, value_sql
+from ..functions.casts import failed_sql, failure_items_sql, quote, value_sql
 from ..layout import FEED_COLUMNS, FEED_LAYOUT, LINEAGE_COLUMNS
 from ..operators.latest import booking_order, latest_per_key
 from ..operators.upsert import upsert
@@ -27,35 +27,52 @@ from ..warehouse import TYPED, Warehouse
 QUARANTINE_COLUMNS = ["load_id", "line_no", "column", "reason"]
 
 
+def _checked(layout):
+    return [c for c in layout if c.typed_type != "VARCHAR" or c.max_length is not None]
+
+
+def _raw(name: str) -> str:
+    return f"_raw_{name}"
+
+
 def cast_stage(stage: DataFrame, layout=FEED_LAYOUT) -> DataFrame:
-    """Typed feed columns, lineage and ``_failures`` (array of column and reason).
+    """Typed feed columns, lineage, ``_failed`` and the text of the checked columns.
 
     Every value is parsed once: a first projection parses, a second derives the
-    failure list from the parsed values and the text. The ``observe`` node records
+    failure flag from the parsed values and the text. The ``observe`` node records
     row and failure counts as query metrics and keeps later filters above it, so a
-    filter on ``_failures`` does not pull a second copy of the parsing below it.
+    filter on ``_failed`` does not pull a second copy of the parsing below it.
+    The text columns (``_raw_*``) are pruned by the planner wherever nothing reads
+    them; :func:`quarantine_rows` uses them to name each failing value.
     """
-    checked = [c for c in layout if c.typed_type != "VARCHAR" or c.max_length is not None]
+    checked = _checked(layout)
     parsed = stage.selectExpr(*[f"{value_sql(c)} AS {quote(c.name)}" for c in layout], *LINEAGE_COLUMNS,
-                              *[f"{quote(c.name)} AS {quote('_raw_' + c.name)}" for c in checked])
-    failures = failure_items_sql(layout, source=lambda n: f"_raw_{n}", parsed=lambda n: n)
-    out = parsed.selectExpr(*[quote(c.name) for c in layout], *LINEAGE_COLUMNS, f"{failures} AS _failures")
+                              *[f"{quote(c.name)} AS {quote(_raw(c.name))}" for c in checked])
+    failed = " OR ".join(failed_sql(c, _raw(c.name), c.name) for c in checked) or "false"
+    out = parsed.selectExpr("*", f"{failed} AS _failed")
     return out.observe(f"cast_checks_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"),
-                       F.count_if(F.size("_failures") > 0).alias("failed_rows"))
+                       F.count_if("_failed").alias("failed_rows"))
+
+
+def _failure_list(layout) -> Column:
+    """Array of (column, reason) for each failing value of a row, from its text and parsed value."""
+    return F.expr(failure_items_sql(_checked(layout), source=_raw, parsed=lambda n: n))
 
 
 def good_rows(casted: DataFrame) -> DataFrame:
-    return casted.where(F.size("_failures") == 0).drop("_failures")
+    return casted.where(~F.col("_failed")).select(*[c for c in casted.columns
+                                                    if c != "_failed" and not c.startswith("_raw_")])
 
 
-def quarantine_rows(casted: DataFrame) -> DataFrame:
-    return (casted.where(F.size("_failures") > 0)
-            .select(*LINEAGE_COLUMNS, F.inline("_failures")))
+def quarantine_rows(casted: DataFrame, layout=FEED_LAYOUT) -> DataFrame:
+    """(load_id, line_no, column, reason) for every failing value; ``layout`` is the one cast with."""
+    return (casted.where(F.col("_failed"))
+            .select(*LINEAGE_COLUMNS, F.inline(_failure_list(layout))))
 
 
 def split_cast(stage: DataFrame, layout=FEED_LAYOUT) -> tuple[DataFrame, DataFrame]:
     casted = cast_stage(stage, layout)
-    return good_rows(casted), quarantine_rows(casted)
+    return good_rows(casted), quarantine_rows(casted, layout)
 
 
 def strict_cast(stage: DataFrame, layout=FEED_LAYOUT) -> DataFrame:
@@ -65,13 +82,12 @@ def strict_cast(stage: DataFrame, layout=FEED_LAYOUT) -> DataFrame:
     before its commit and nothing is written.
     """
     casted = cast_stage(stage, layout)
-    bad = F.size("_failures") > 0
-    first = F.col("_failures")[0]
+    first = _failure_list(layout)[0]
     msg = F.concat(F.lit("malformed value in column "), first["column"], F.lit(" ("), first["reason"],
                    F.lit(") at load "), F.col("load_id").cast("string"), F.lit(" line "),
                    F.col("line_no").cast("string"))
-    checked = casted.withColumn("_check", F.when(bad, F.raise_error(msg)))
-    return checked.where(F.col("_check").isNull()).drop("_check", "_failures")
+    checked = casted.withColumn("_check", F.when(F.col("_failed"), F.raise_error(msg)))
+    return good_rows(checked.where(F.col("_check").isNull()).drop("_check"))
 
 
 def latest_bookings(typed_rows: DataFrame) -> DataFrame:
@@ -93,7 +109,7 @@ def rebuild_typed_table(wh: Warehouse) -> DataFrame:
     """Replace the typed table with one built from scratch from all of staging."""
     casted = cast_stage(wh.staging(), wh.layout).persist()
     try:
-        _write_quarantine(wh, quarantine_rows(casted), "rebuild")
+        _write_quarantine(wh, quarantine_rows(casted, wh.layout), "rebuild")
         table = latest_bookings(good_rows(casted)).select(*FEED_COLUMNS)
         return wh.store.replace(TYPED, table)
     finally:
@@ -105,7 +121,7 @@ def incremental_load(wh: Warehouse) -> DataFrame:
     stage = wh.staging()
     casted = cast_stage(stage, wh.layout).persist()
     try:
-        _write_quarantine(wh, quarantine_rows(casted), "incremental")
+        _write_quarantine(wh, quarantine_rows(casted, wh.layout), "incremental")
         batch = latest_bookings(good_rows(casted)).select(*FEED_COLUMNS)
         result = wh.store.replace(TYPED, upsert(wh.typed(), batch, "booking_id"))
     finally:
@@ -129,7 +145,7 @@ def upsert_load(wh: Warehouse, load_id: int | None = None) -> DataFrame:
     load = default_pending_load(wh) if load_id is None else load_id
     rows = wh.staging().where(F.col("load_id") == F.lit(load))
     casted = cast_stage(rows, wh.layout)
-    _write_quarantine(wh, quarantine_rows(casted), f"load_{load}")
+    _write_quarantine(wh, quarantine_rows(casted, wh.layout), f"load_{load}")
     batch = latest_bookings(good_rows(casted)).select(*FEED_COLUMNS)
     result = wh.store.replace(TYPED, upsert(wh.typed(), batch, "booking_id"))
     wh.mark_loads("applied_at", wh.spark.createDataFrame([(load,)], "load_id long"))
@@ -154,7 +170,7 @@ def resume_pending_loads(wh: Warehouse) -> DataFrame:
     rows = wh.staging().join(pending, "load_id", "left_semi")
     casted = cast_stage(rows, wh.layout).persist()
     try:
-        _write_quarantine(wh, quarantine_rows(casted), "resume")
+        _write_quarantine(wh, quarantine_rows(casted, wh.layout), "resume")
         null_group = F.when(F.col("booking_id").isNull(), F.col("load_id"))
         order = [F.col("load_id").desc(), *booking_order(FEED_COLUMNS)]
         winners = latest_per_key(good_rows(casted), [F.col("booking_id"), null_group], order)

@@ -38,7 +38,7 @@ def best_per_booking(typed: DataFrame) -> DataFrame:
 def merge_batch(store: TableStore, batch: DataFrame, batch_id: int, layout=FEED_LAYOUT) -> None:
     casted = cast_stage(batch, layout).persist()
     try:
-        quarantine_rows(casted).write.mode("overwrite").parquet(
+        quarantine_rows(casted, layout).write.mode("overwrite").parquet(
             store.path(f"quarantine/{TABLE}/batch={batch_id}"))
         fresh = best_per_booking(good_rows(casted))
         if store.exists(TABLE):
