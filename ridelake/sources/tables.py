@@ -44,7 +44,9 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "ride_lines"), ("file_name", "line_no"))
+    """Landed lines as stored: every reader of lines shuffles them by file and block of
+    lines first, which already spreads the work, so no extra spreading is done."""
+    return read_table(spark, data_dir, "ride_lines")
 
 
 def loads(spark: SparkSession, data_dir: str) -> DataFrame:
