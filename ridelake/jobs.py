@@ -71,10 +71,13 @@ def ragged_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _wh(spark, data_dir, "stage_quality_gate")
-    verdict = wh.store.replace("file_verdicts", landing.quality_gate(wh.lines(), wh.layout))
-    wh.store.replace("blocked_files", verdict.where(~F.col("passed")).select("file_name"))
-    return verdict
+    """Pass or fail verdict per landed file; failing files are written to ``blocked_files``."""
+    return landing.gate_files(_wh(spark, data_dir, "stage_quality_gate"))
+
+
+def stage_gated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging behind the quality gate: only files that pass are appended."""
+    return landing.stage_gated_files(_wh(spark, data_dir, "stage_gated_files")).select(*STAGE_COLUMNS)
 
 
 def inferred_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

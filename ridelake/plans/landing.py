@@ -8,7 +8,8 @@
 * :func:`strict_scan` parses files into the 21 text columns by position and
   rejects whole files that hold a record of another width.
 * :func:`stage_landed_files` appends the records of unstaged loads to staging.
-* :func:`quality_gate` combines header, width and cast checks per file.
+* :func:`quality_gate` combines header, width and cast checks per file;
+  :func:`stage_gated_files` stages only the files that pass it.
 * :func:`inferred_scan` reads one file with inferred column types, for inspection.
 """
 
@@ -208,6 +209,24 @@ def stage_landed_files(wh: Warehouse, exclude_files: DataFrame | None = None) ->
     return appended
 
 
+def gate_files(wh: Warehouse) -> DataFrame:
+    """Write the quality gate's verdict per landed file and the list of blocked files."""
+    verdict = wh.store.replace("file_verdicts", quality_gate(wh.lines(), wh.layout))
+    wh.store.replace("blocked_files", verdict.where(~F.col("passed")).select("file_name"))
+    return verdict
+
+
+def stage_gated_files(wh: Warehouse) -> DataFrame:
+    """Stage only the landed files that pass the quality gate; return the appended rows.
+
+    Files that fail stay landed and are listed in ``blocked_files``; a load is marked
+    staged once its passing files are appended, so a blocked file is re-landed with a
+    new load after it is fixed.
+    """
+    gate_files(wh)
+    return stage_landed_files(wh, exclude_files=wh.store.read("blocked_files"))
+
+
 # -- typed inspection scan ----------------------------------------------------------------
 _CANDIDATES = [
     ("long", lambda c: c.rlike(r"^[+-]?[0-9]{1,18}$"), lambda c: c.cast("long")),

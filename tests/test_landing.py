@@ -79,3 +79,17 @@ def test_quality_gate_verdicts(spark):
     for f, r in gate.items():
         assert r["header_ok"] == checks[f]
         assert r["passed"] == (r["header_ok"] and r["ragged_records"] == 0 and r["cast_failures"] == 0)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_gated_staging_leaves_out_blocked_files(spark, scale):
+    from ridelake.sources.csv_text import parsed_records
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    blocked = [r["file_name"] for r in jobs.stage_quality_gate(spark, data_dir).collect() if not r["passed"]]
+    assert blocked, "the data set holds no file that fails the gate"
+    everything = jobs.stage_landed_files(spark, data_dir).count()
+    gated = jobs.stage_gated_files(spark, data_dir).count()
+    recs = parsed_records(tables.lines(spark, data_dir))
+    blocked_rows = recs.where(F.col("file_name").isin(blocked) & (F.col("record_index") > 1)
+                              & (F.col("field_count") == 21)).count()
+    assert gated == everything - blocked_rows
