@@ -1,5 +1,6 @@
 """Landing snapshots and staging of landed files."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -93,3 +94,27 @@ def test_gated_staging_leaves_out_blocked_files(spark, scale):
     blocked_rows = recs.where(F.col("file_name").isin(blocked) & (F.col("record_index") > 1)
                               & (F.col("field_count") == 21)).count()
     assert gated == everything - blocked_rows
+
+
+def test_inferred_scan_types(spark):
+    # Made-up landed file: whole numbers, decimals, dates, text and a quoted field with a comma.
+    lines = ["n,x,d,t", '1,2.5,2026-03-01,"a, b"', "-7,1e3,2026-12-31,plain", ",,,"]
+    df = spark.createDataFrame([("f.csv", i + 1, l) for i, l in enumerate(lines)],
+                               "file_name string, line_no long, line string")
+    out = landing.inferred_scan(df)
+    assert [(f.name, f.dataType.simpleString()) for f in out.schema.fields] == [
+        ("n", "bigint"), ("x", "double"), ("d", "date"), ("t", "string")]
+    rows = sorted(out.collect(), key=lambda r: (r["n"] is None, r["n"] or 0))
+    assert [tuple(r) for r in rows][:2] == [(-7, 1000.0, dt.date(2026, 12, 31), "plain"),
+                                            (1, 2.5, dt.date(2026, 3, 1), "a, b")]
+    assert tuple(rows[2]) == (None, None, None, None)
+
+
+def test_inferred_scan_reads_one_whole_file(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    lines = tables.lines(spark, data_dir)
+    first = lines.agg(F.min("file_name")).first()[0]
+    shape = {r["file_name"]: r for r in landing.feed_shape(lines).collect()}[first]
+    out = jobs.inferred_csv_scan(spark, data_dir)
+    assert out.columns == list(shape["column_names"])
+    assert out.count() == shape["record_count"]
