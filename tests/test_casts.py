@@ -4,7 +4,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from ridelake.functions.casts import limit_text, parse_date, parse_decimal, parse_time
 from ridelake.functions.text import flag_set, missing_to_null
