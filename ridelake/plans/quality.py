@@ -180,18 +180,24 @@ def late_record_report(stage: DataFrame) -> DataFrame:
     """Per load, rows dated before the newest date staged by earlier loads.
 
     The per-load maximum dates form a table with one row per load, so the running
-    maximum over loads is cheap; it is joined back to the per-row dates.
+    maximum over loads is cheap. It is broadcast to the dated rows (an inner join,
+    so the rows are never shuffled by their few load ids), the rows are counted
+    per load, and the counts are attached to the list of all loads.
     """
     dated = stage.select("load_id", parse_date("booking_date").value.alias("d"))
     per_load = dated.groupBy("load_id").agg(F.max("d").alias("_max"))
     w = Window.orderBy("load_id").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_load.select("load_id", F.max("_max").over(w).alias("_mark"))
-    rows = dated.where(F.col("d").isNotNull()).join(F.broadcast(marks), "load_id", "right")
+    # One row per load: the broadcast is bounded by the number of loads.
+    rows = dated.where(F.col("d").isNotNull()).join(F.broadcast(marks), "load_id")
     late = F.col("d") < F.col("_mark")
-    return rows.groupBy("load_id").agg(
-        F.count("d").cast("long").alias("rows"),
+    counts = rows.groupBy("load_id").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
         F.count_if(late).cast("long").alias("late_rows"),
         F.max(F.when(late, F.datediff(F.col("_mark"), F.col("d")))).cast("int").alias("max_days_late"))
+    return (marks.select("load_id").join(counts, "load_id", "left")
+            .select("load_id", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+                    F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"), "max_days_late"))
 
 
 def load_reconciliation(loads: DataFrame, stage: DataFrame) -> DataFrame:
