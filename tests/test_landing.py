@@ -118,3 +118,26 @@ def test_inferred_scan_reads_one_whole_file(spark):
     out = jobs.inferred_csv_scan(spark, data_dir)
     assert out.columns == list(shape["column_names"])
     assert out.count() == shape["record_count"]
+
+
+def test_gated_staging_keeps_passing_files(spark, tmp_path):
+    from ridelake.layout import CSV_HEADERS
+    # Made-up landed load: one clean file and one whose record has an impossible time.
+    good = ["2026-03-01", "08:00:00", "RB0000000001", "Completed", "CU0000000001", "Auto", "A", "B", "5.0", "10.0",
+            "", "", "", "", "", "", "100", "5.5", "4.5", "4.0", "UPI"]
+    bad = list(good)
+    bad[1], bad[2] = "24:00:00", "RB0000000002"
+    header = ",".join(CSV_HEADERS)
+    lines = [("landing/load_1/good.csv", 1, header), ("landing/load_1/good.csv", 2, ",".join(good)),
+             ("landing/load_1/bad.csv", 1, header), ("landing/load_1/bad.csv", 2, ",".join(bad))]
+    folder = str(tmp_path)
+    spark.createDataFrame(lines, "file_name string, line_no long, line string").write.parquet(
+        f"{folder}/ride_lines.parquet")
+    spark.createDataFrame([(1, "landing/load_1", dt.datetime(2026, 3, 2), "fetched", None, None)],
+                          "load_id long, landing_path string, fetched_at timestamp_ntz, fetch_status string, "
+                          "staged_at timestamp_ntz, applied_at timestamp_ntz").write.parquet(
+        f"{folder}/ride_loads.parquet")
+    wh = Warehouse(spark, folder)
+    appended = landing.stage_gated_files(wh).collect()
+    assert [(r["booking_id"], r["load_id"], r["line_no"]) for r in appended] == [("RB0000000001", 1, 2)]
+    assert [r["file_name"] for r in wh.store.read("blocked_files").collect()] == ["landing/load_1/bad.csv"]
