@@ -61,11 +61,32 @@ def feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_columns")
 
 
+_LAYOUTS: dict[tuple, tuple] = {}
+
+
+def _files_signature(spark: SparkSession, path: str) -> tuple | None:
+    """(name, size, modification time) of the files at ``path``, or None when it is absent."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    return tuple(sorted((st.getPath().toString(), st.getLen(), st.getModificationTime())
+                        for st in fs.listStatus(p)))
+
+
 def layout(spark: SparkSession, data_dir: str):
-    """The feed layout from the data set's ``feed_columns`` table, or the built-in one."""
-    try:
-        return read_layout(feed_columns(spark, data_dir))
-    except Exception as exc:  # a data set without a layout table uses the built-in layout
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return FEED_LAYOUT
-        raise
+    """The feed layout from the data set's ``feed_columns`` table, or the built-in one.
+
+    The table is a fixed 21-row list read by every job, so a parsed copy is kept
+    per application and table location; it is read again whenever the table's
+    files change.
+    """
+    path = f"{data_dir.rstrip('/')}/feed_columns.parquet"
+    signature = _files_signature(spark, path)
+    if signature is None:
+        return FEED_LAYOUT  # a data set without a layout table uses the built-in layout
+    key = (spark.sparkContext.applicationId, path, signature)
+    if key not in _LAYOUTS:
+        _LAYOUTS[key] = read_layout(feed_columns(spark, data_dir))
+    return _LAYOUTS[key]
