@@ -119,9 +119,19 @@ def _pairs(joined: DataFrame) -> DataFrame:
                          F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets reach the similarity."""
-    joined = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b"))
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose whole sets reach the similarity.
+
+    Only texts that occur in a pair are read into sets; the written list of their ids
+    lets Spark send it to the texts instead of moving them, while it is small.
+    """
+    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-members")
+
+    def whole(batches):
+        for found, sets in _sets(batches, size):
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()),
+                                              pa.array([s.tobytes() for s in sets], pa.binary())],
+                                             names=["doc_id", "members"])
 
     def check(batches):
         for batch in batches:
@@ -133,7 +143,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 linked.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return joined.mapInArrow(check, "a long, b long")
+    sets = saved(docs.join(ids, "doc_id", "left_semi").mapInArrow(whole, "doc_id long, members binary"),
+                 "whole-sets")
+    return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+            .mapInArrow(check, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -151,8 +164,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     nodes = saved(own.where("n > 0").groupBy("content").agg(F.min("doc_id").alias("node")), "set-nodes")
 
     tokens = own.select("content", F.posexplode("prefix").alias("pos", "token"))
-    shared = saved(tokens.groupBy("token").agg(F.min("content").alias("low"), F.max("content").alias("high"))
-                   .where("low <> high").select("token"), "shared-tokens")
+    shared = saved(tokens.groupBy("token").count().where("count > 1").select("token"), "shared-tokens")
     places = tokens.join(shared, "token").groupBy("content", "token").agg(F.min("pos").alias("pos"))
     about = own.join(nodes, (own.content == nodes.content) & (own.doc_id == nodes.node), "left_semi")
     rank = F.row_number().over(Window.partitionBy("content").orderBy("pos")) - 1
@@ -165,17 +177,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                                                .alias("p")).select("token", "p.*"), "pivots")
     first = saved(_pairs(places.alias("x").join(pivots.alias("y"), "token")
                          .where(F.col("x.node") != F.col("y.node")).where(_may_link(percent))), "pivot-pairs")
-    involved = places.select(F.col("node").alias("doc_id")).distinct()
-
-    def whole(batches):
-        for ids, sets in _sets(batches, size):
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()),
-                                              pa.array([s.tobytes() for s in sets], pa.binary())],
-                                             names=["doc_id", "members"])
-
-    sets = saved(docs.join(involved, "doc_id", "left_semi").mapInArrow(whole, "doc_id long, members binary"),
-                 "whole-sets")
-    links = saved(_verified(first, sets, percent), "pivot-links")
+    links = saved(_verified(first, docs, size, percent), "pivot-links")
 
     joined = saved(components(links, "a", "b"), "pivot-components")
     placed = saved(places.join(joined, "node", "left")
@@ -187,7 +189,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                   .drop("pivot", "main"), "outside-pivots")
     rest = _pairs(split.alias("x").join(placed.alias("y"), "token")
                   .where(F.col("x.component") != F.col("y.component")).where(_may_link(percent)))
-    more = _verified(saved(rest.join(first, ["a", "b"], "left_anti"), "other-pairs"), sets, percent)
+    more = _verified(saved(rest.join(first, ["a", "b"], "left_anti"), "other-pairs"),
+                     docs, size, percent)
     final = saved(components(joined.toDF("a", "b").union(more), "a", "b"), "set-components")
 
     groups = saved(nodes.join(final, "node", "left")
