@@ -22,6 +22,7 @@ other, so no link that could change a component is missed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,7 +39,7 @@ from .words import mix, scan, shingle_set, slices
 COUNT_BITS = 20
 """The table of shingle counts has 2^20 cells (4 MB), whatever the size of the corpus."""
 
-RANGES = 4
+RANGES = 16
 """Hash ranges whose shingle counts the suffix filter compares."""
 
 _SETS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("n", T.IntegerType()),
@@ -70,7 +71,8 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     parts = docs.mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], np.uint32))
     if parts.getNumPartitions() == 0:
         return np.zeros(1 << COUNT_BITS, dtype=np.uint32)
-    return parts.treeReduce(lambda a, b: a + b)
+    # Levels of eight: the driver receives a few tables, however many partitions there are.
+    return parts.treeReduce(lambda a, b: a + b, depth=max(2, math.ceil(math.log(parts.getNumPartitions(), 8))))
 
 
 def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -167,10 +169,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     shared = saved(tokens.groupBy("token").count().where("count > 1").select("token"), "shared-tokens")
     places = tokens.join(shared, "token").groupBy("content", "token").agg(F.min("pos").alias("pos"))
     about = own.join(nodes, (own.content == nodes.content) & (own.doc_id == nodes.node), "left_semi")
-    rank = F.row_number().over(Window.partitionBy("content").orderBy("pos")) - 1
-    places = saved(places.withColumn("before", rank)
+    rarest_first = Window.partitionBy("content").orderBy("pos")
+    places = saved(places.withColumn("before", F.row_number().over(rarest_first) - 1)
+                   .withColumn("previous", F.lag("token").over(rarest_first))
                    .join(about.select("content", F.col("doc_id").alias("node"), "n", "parts"), "content")
-                   .select("token", "node", "n", "parts", "before", "pos",
+                   .select("token", "node", "n", "parts", "before", "previous", "pos",
                            (F.col("n") - F.col("pos") - 1).alias("after")), "shared-places")
 
     pivots = saved(places.groupBy("token").agg(F.min(F.struct("pos", "node", "n", "parts", "before", "after"))
@@ -187,8 +190,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                         "pivot", "left")
                   .where(F.col("component") != F.coalesce("main", "pivot"))
                   .drop("pivot", "main"), "outside-pivots")
+    # Two documents that also share the shingle before this one have met there already.
+    met = F.coalesce(F.col("x.previous") == F.col("y.previous"), F.lit(False))
     rest = _pairs(split.alias("x").join(placed.alias("y"), "token")
-                  .where(F.col("x.component") != F.col("y.component")).where(_may_link(percent)))
+                  .where((F.col("x.component") != F.col("y.component")) & ~met).where(_may_link(percent)))
     more = _verified(saved(rest.join(first, ["a", "b"], "left_anti"), "other-pairs"),
                      docs, size, percent)
     final = saved(components(joined.toDF("a", "b").union(more), "a", "b"), "set-components")
