@@ -28,31 +28,48 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def scan(texts: list[bytes | None], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of ``texts`` and, per text, where its words begin.
+class Places:
+    """Where the words of some texts stand: ``starts`` and ``sizes`` in bytes.
 
-    The words of text ``i`` are ``hashes[first[i]:first[i + 1]]``; a null text has none.
+    The words of text ``i`` have the numbers ``first[i]`` to ``first[i + 1] - 1``; a null
+    text has none. ``eight[p]`` holds the eight bytes from place ``p`` on as one number.
     ``lower`` folds A-Z to a-z first.
     """
-    texts = [t or b"" for t in texts]
-    data = np.frombuffer(b" ".join(texts) + b" " * 9, dtype=np.uint8)
-    if lower:
-        data = _LOWER[data]
-    space = _SPACE[data]
-    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
-    if not space[0]:
-        edges = np.concatenate([[0], edges])
-    starts, sizes = edges[0::2], edges[1::2] - edges[0::2]
-    eight = np.ndarray(len(data) - 8, dtype="<u8", buffer=data, strides=(1,))
-    hashes = mix(sizes.astype(np.uint64) ^ (eight[starts] & _KEEP[np.minimum(sizes, 8)]) * _FACTORS[0])
-    longer, done = np.flatnonzero(sizes > 8), 8
+
+    def __init__(self, texts: list[bytes | None], lower: bool = False):
+        texts = [t or b"" for t in texts]
+        data = np.frombuffer(b" ".join(texts) + b" " * 9, dtype=np.uint8)
+        if lower:
+            data = _LOWER[data]
+        space = _SPACE[data]
+        edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+        if not space[0]:
+            edges = np.concatenate([[0], edges])
+        self.starts, self.sizes = edges[0::2], edges[1::2] - edges[0::2]
+        self.eight = np.ndarray(len(data) - 8, dtype="<u8", buffer=data, strides=(1,))
+        self.begins = np.cumsum([0] + [len(t) + 1 for t in texts])
+        self.first = np.searchsorted(self.starts, self.begins)
+
+    def heads(self, size: int) -> np.ndarray:
+        """The first ``size`` bytes (8 at most) of every word as a number."""
+        return self.eight[self.starts] & _KEEP[np.minimum(self.sizes, size)]
+
+    def grams(self, size: int) -> np.ndarray:
+        """The ``size`` bytes (8 at most) from every place on as a number."""
+        return self.eight & _KEEP[size]
+
+
+def scan(texts: list[bytes | None], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts``, and the number of each text's first word."""
+    at = Places(texts, lower)
+    hashes = mix(at.sizes.astype(np.uint64) ^ at.heads(8) * _FACTORS[0])
+    longer, done = np.flatnonzero(at.sizes > 8), 8
     while len(longer):
-        part = eight[starts[longer] + done] & _KEEP[np.minimum(sizes[longer] - done, 8)]
+        part = at.eight[at.starts[longer] + done] & _KEEP[np.minimum(at.sizes[longer] - done, 8)]
         hashes[longer] = mix(hashes[longer] * _FACTORS[1] ^ part)
         done += 8
-        longer = longer[sizes[longer] > done]
-    begins = np.cumsum([0] + [len(t) + 1 for t in texts])
-    return hashes, np.searchsorted(starts, begins)
+        longer = longer[at.sizes[longer] > done]
+    return hashes, at.first
 
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
