@@ -137,6 +137,17 @@ def rate(docs: DataFrame, model: SeverityModel) -> DataFrame:
             .mapInArrow(score, "doc_id long, severity double, grade int, toxic boolean"))
 
 
+def harmless(docs: DataFrame, model: SeverityModel) -> DataFrame:
+    """The rows of ``docs`` whose text is not toxic, with all columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches):
+        for batch, texts in slices(batches, "text"):
+            yield batch.filter(pa.array(shared.value.chances(texts)[:, 0] <= 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_severity(spark, data_dir: str) -> DataFrame:
     """Severity of every document, learned from the labelled ones."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
