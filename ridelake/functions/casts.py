@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 
 from ..layout import DECIMAL, FEED_LAYOUT, FeedColumn
 
-# Character classes instead of backslash escapes keep the patterns valid inside SQL text.
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# Used in raw SQL strings. ``\z`` is the very end; ``$`` would also match before a final line break.
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # Hour 0-23, minute and second 0-59, each written with one or two digits.
-TIME_SHAPE = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])$"
-NUMBER_SHAPE = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+TIME_SHAPE = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])\z"
+NUMBER_SHAPE = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 class Parsed(NamedTuple):
@@ -55,18 +55,18 @@ def blank_sql(name: str) -> str:
 def date_sql(name: str) -> str:
     """Text of the date shape cast to a date; the cast rejects dates that do not exist."""
     c = quote(name)
-    return f"CASE WHEN {c} RLIKE '{DATE_SHAPE}' THEN try_cast({c} AS DATE) END"
+    return f"CASE WHEN {c} RLIKE r'{DATE_SHAPE}' THEN try_cast({c} AS DATE) END"
 
 
 def time_sql(name: str) -> str:
     """Text of the time shape (ranges included) with each part padded to two digits."""
     c = quote(name)
-    return f"CASE WHEN {c} RLIKE '{TIME_SHAPE}' THEN regexp_replace({c}, '(^|:)([0-9])(?=:|$)', '$10$2') END"
+    return f"CASE WHEN {c} RLIKE r'{TIME_SHAPE}' THEN regexp_replace({c}, '(^|:)([0-9])(?=:|$)', '$10$2') END"
 
 
 def decimal_sql(name: str, dtype=DECIMAL) -> str:
     t = f"trim({quote(name)})"
-    return f"CASE WHEN {t} RLIKE '{NUMBER_SHAPE}' THEN try_cast({t} AS {dtype.simpleString()}) END"
+    return f"CASE WHEN {t} RLIKE r'{NUMBER_SHAPE}' THEN try_cast({t} AS {dtype.simpleString()}) END"
 
 
 def limit_sql(name: str, max_length: int | None) -> str:

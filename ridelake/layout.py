@@ -109,7 +109,3 @@ def read_layout(feed_columns: DataFrame) -> tuple[FeedColumn, ...]:
     rows = feed_columns.select("position", "csv_header", "column_name", "typed_type", "max_length").collect()
     return layout_from_rows(rows)
 
-
-def stage_frame(spark: SparkSession, rows) -> DataFrame:
-    """Build a staging DataFrame from Python tuples (used by tests and examples)."""
-    return spark.createDataFrame(rows, STAGE_SCHEMA)

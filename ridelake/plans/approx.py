@@ -35,9 +35,7 @@ def approx_value_quantiles(bookings: DataFrame, accuracy: int = 10_000) -> DataF
 def approx_top_pickups(stage: DataFrame, share: float = 0.02) -> DataFrame:
     places = stage.select(trimmed("pickup_location").alias("pickup_location")).where(
         F.col("pickup_location").isNotNull())
-    counts = places.groupBy("pickup_location").agg(F.count(F.lit(1)).cast("long").alias("bookings")).persist()
-    try:
-        total = counts.agg(F.sum("bookings")).first()[0] or 0
-        return counts.where(F.col("bookings") >= F.lit(share * total))
-    finally:
-        counts.unpersist(blocking=False)
+    counts = places.groupBy("pickup_location").agg(F.count(F.lit(1)).cast("long").alias("bookings"))
+    total = places.agg(F.count(F.lit(1)).alias("total"))  # one row
+    return (counts.join(F.broadcast(total), F.col("bookings") >= F.lit(share) * F.col("total"))
+            .select("pickup_location", "bookings"))

@@ -201,12 +201,12 @@ def stage_landed_files(wh: Warehouse, exclude_files: DataFrame | None = None) ->
             "file_name", F.col("start_line").alias("line_no"), "field_count", "record", "load_id"))
         rows = recs.where(F.col("field_count") == WIDTH).select(
             *_bind(recs), "load_id", F.col("record_index").cast("long").alias("line_no"))
-        path = wh.store.append(STAGING, rows)
+        path = wh.store.new_version_path(STAGING, "append")
+        wh.mark_loads("staged_at", owners.select("load_id"), path)
+        wh.store.append(STAGING, rows, path)
     finally:
         recs.unpersist()
-    appended = wh.spark.read.parquet(path)
-    wh.mark_loads("staged_at", owners.select("load_id"))
-    return appended
+    return wh.spark.read.parquet(path)
 
 
 def gate_files(wh: Warehouse) -> DataFrame:
@@ -239,8 +239,9 @@ _CANDIDATES = [
 def inferred_scan(lines: DataFrame, file_name: str | None = None) -> DataFrame:
     """Read one landed file with a header and inferred column types, for inspection.
 
-    A column becomes ``long``, ``double`` or ``date`` when every non-empty value of
-    the file parses as that type, else it stays text. The inference is one
+    Missing-value tokens are read as NULL. A column becomes ``long``, ``double`` or
+    ``date`` when every other value of the file parses as that type, else it stays text.
+    Fields beyond the header's get columns ``_c21``, ``_c22`` and so on. The inference is one
     aggregation pass over the file; nothing is collected except one flag per
     column and candidate type.
     """
@@ -250,7 +251,8 @@ def inferred_scan(lines: DataFrame, file_name: str | None = None) -> DataFrame:
     header = recs.where(F.col("record_index") == 1).select(header_names(F.col("record")).alias("h")).first()
     names = list(header["h"]) if header else list(CSV_HEADERS)
     body = recs.where(F.col("record_index") > 1)
-    cols = [F.try_element_at("fields", F.lit(i + 1)).alias(f"c{i}") for i in range(len(names))]
+    names += [None] * ((body.agg(F.max("field_count")).first()[0] or 0) - len(names))
+    cols = [missing_to_null(F.try_element_at("fields", F.lit(i + 1))).alias(f"c{i}") for i in range(len(names))]
     values = body.select(*cols)
     checks = []
     for i in range(len(names)):
@@ -269,8 +271,3 @@ def inferred_scan(lines: DataFrame, file_name: str | None = None) -> DataFrame:
         out.append(typed.alias(name or f"_c{i}"))
     return values.select(*out)
 
-
-def empty_stage_rows(wh: Warehouse) -> DataFrame:
-    schema = T.StructType(FEED_TEXT_SCHEMA.fields + [T.StructField("load_id", T.LongType()),
-                                                     T.StructField("line_no", T.LongType())])
-    return wh.spark.createDataFrame([], schema)

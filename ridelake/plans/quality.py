@@ -232,6 +232,3 @@ def dedupe_restaged_rows(stage: DataFrame) -> DataFrame:
     """Rows equal in all 23 columns collapse to one (NULL equal to NULL)."""
     return stage.select(*STAGE_COLUMNS).distinct()
 
-
-def driver_dimension_for(stage: DataFrame, layout=FEED_LAYOUT) -> DataFrame:
-    return dim_driver(stage, layout)

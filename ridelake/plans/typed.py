@@ -116,6 +116,14 @@ def rebuild_typed_table(wh: Warehouse) -> DataFrame:
         casted.unpersist()
 
 
+def _merge(wh: Warehouse, batch: DataFrame, loads: DataFrame) -> DataFrame:
+    """Upsert ``batch`` into the typed table and mark ``loads`` applied, both or neither."""
+    merged = upsert(wh.typed(), batch, "booking_id")
+    version = wh.store.new_version_path(TYPED)
+    wh.mark_loads("applied_at", loads, version)
+    return wh.store.replace(TYPED, merged, path=version)
+
+
 def incremental_load(wh: Warehouse) -> DataFrame:
     """Cast all staged rows, keep the latest per booking and upsert into the typed table."""
     stage = wh.staging()
@@ -123,11 +131,9 @@ def incremental_load(wh: Warehouse) -> DataFrame:
     try:
         _write_quarantine(wh, quarantine_rows(casted, wh.layout), "incremental")
         batch = latest_bookings(good_rows(casted)).select(*FEED_COLUMNS)
-        result = wh.store.replace(TYPED, upsert(wh.typed(), batch, "booking_id"))
+        return _merge(wh, batch, stage.select("load_id"))
     finally:
         casted.unpersist()
-    wh.mark_loads("applied_at", stage.select("load_id"))
-    return result
 
 
 def default_pending_load(wh: Warehouse) -> int:
@@ -147,9 +153,7 @@ def upsert_load(wh: Warehouse, load_id: int | None = None) -> DataFrame:
     casted = cast_stage(rows, wh.layout)
     _write_quarantine(wh, quarantine_rows(casted, wh.layout), f"load_{load}")
     batch = latest_bookings(good_rows(casted)).select(*FEED_COLUMNS)
-    result = wh.store.replace(TYPED, upsert(wh.typed(), batch, "booking_id"))
-    wh.mark_loads("applied_at", wh.spark.createDataFrame([(load,)], "load_id long"))
-    return result
+    return _merge(wh, batch, wh.spark.createDataFrame([(load,)], "load_id long"))
 
 
 def pending_loads(wh: Warehouse) -> DataFrame:
@@ -174,11 +178,9 @@ def resume_pending_loads(wh: Warehouse) -> DataFrame:
         null_group = F.when(F.col("booking_id").isNull(), F.col("load_id"))
         order = [F.col("load_id").desc(), *booking_order(FEED_COLUMNS)]
         winners = latest_per_key(good_rows(casted), [F.col("booking_id"), null_group], order)
-        result = wh.store.replace(TYPED, upsert(wh.typed(), winners.select(*FEED_COLUMNS), "booking_id"))
+        return _merge(wh, winners.select(*FEED_COLUMNS), pending)
     finally:
         casted.unpersist()
-    wh.mark_loads("applied_at", pending)
-    return result
 
 
 class MalformedValue(ValueError):

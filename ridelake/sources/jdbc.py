@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..layout import FEED_COLUMNS
 
@@ -44,21 +45,12 @@ def bulk_append(df: DataFrame, url: str, table: str, properties: dict | None = N
     target = f"{schema_name}.{table}" if schema_name else table
     staging = f"{target}_load_{uuid.uuid4().hex[:10]}"
     columns = ", ".join(FEED_COLUMNS)
-    text_columns = ", ".join(f"{c} VARCHAR(32672)" for c in FEED_COLUMNS)
-    setup = []
     if schema_name:
-        setup.append(f"CREATE SCHEMA {schema_name}")
-    try:
-        _execute(spark, url, props, setup)
-    except Exception:  # the schema exists already
-        pass
-    try:
-        _execute(spark, url, props, [f"CREATE TABLE {target} ({text_columns})"])
-    except Exception:  # the table exists already
-        pass
-    (df.select(*FEED_COLUMNS).write.mode("overwrite")
-     .option("createTableColumnTypes", text_columns)
-     .jdbc(url, staging, properties=props))
+        _execute(spark, url, props, [f"CREATE SCHEMA IF NOT EXISTS {schema_name}"])
+    rows = df.select(*(F.col(c).cast("string").alias(c) for c in FEED_COLUMNS))
+    # Text columns get the database's own type for text of any length.
+    rows.limit(0).write.mode("append").jdbc(url, target, properties=props)
+    rows.write.mode("errorifexists").jdbc(url, staging, properties=props)
     try:
         _execute(spark, url, props, [f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging}"])
     finally:

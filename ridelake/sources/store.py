@@ -6,13 +6,15 @@ the whole job has committed; readers take the newest committed full version and
 every committed append after it. A write that fails part way therefore leaves the
 previous version readable, and a lost executor only retries its tasks.
 
-Layout: ``<root>/<table>/<seq>.full`` (a replacement) and ``<seq>.append`` (rows
-added to the version before it). One writer per table is assumed. Superseded
+Layout: ``<root>/<table>/<seq>.<id>.full`` (a replacement) and ``<seq>.<id>.append``
+(rows added to the version before it). One writer per table is assumed. Superseded
 versions stay until :meth:`TableStore.vacuum` removes those this store wrote.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -35,7 +37,7 @@ class TableStore:
         out = []
         for status in self._fs.listStatus(base):
             name = status.getPath().getName()
-            seq, _, kind = name.partition(".")
+            seq, kind = name.partition(".")[0], name.rpartition(".")[2]
             if not seq.isdigit() or kind not in ("full", "append"):
                 continue
             path = f"{self.root}/{table}/{name}"
@@ -70,18 +72,20 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*paths)
 
-    def _write(self, table: str, df: DataFrame, kind: str, partition_by=None) -> str:
-        path = f"{self.root}/{table}/{self._next_seq(table):08d}.{kind}"
+    def _write(self, table: str, df: DataFrame, kind: str, partition_by=None, path: str | None = None) -> str:
+        path = path or self.new_version_path(table, kind)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._made.add(path)
         return path
 
-    def replace(self, table: str, df: DataFrame, partition_by=None) -> DataFrame:
-        """Write ``df`` as the table's new full version and return it read back."""
-        self._write(table, df, "full", partition_by)
+    def replace(self, table: str, df: DataFrame, partition_by=None, path: str | None = None) -> DataFrame:
+        """Write ``df`` as the table's new full version and return it read back.
+
+        ``path`` may name a folder from :meth:`new_version_path`.
+        """
+        self._write(table, df, "full", partition_by, path)
         return self.read(table)
 
     def vacuum(self, table: str) -> int:
@@ -94,18 +98,24 @@ class TableStore:
         removed = 0
         for _, _, path in self._versions(table):
             if path not in current and path in self._made:
-                self._fs.delete(self._Path(path), True)
+                for part in self._fs.listStatus(self._Path(path)):
+                    if part.getPath().getName() != "_SUCCESS":  # load marks refer to it
+                        self._fs.delete(part.getPath(), True)
                 self._made.discard(path)
                 removed += 1
         return removed
 
-    def append(self, table: str, df: DataFrame) -> str:
+    def append(self, table: str, df: DataFrame, path: str | None = None) -> str:
         """Add rows to the table without touching the committed ones."""
-        return self._write(table, df, "append")
+        return self._write(table, df, "append", path=path)
+
+    def committed(self, path: str) -> bool:
+        """Whether the version at ``path`` was written in full, removed since or not."""
+        return self._fs.exists(self._Path(f"{path}/_SUCCESS"))
 
     def new_version_path(self, table: str, kind: str = "full") -> str:
         """Folder for a version written by the caller; Spark's ``_SUCCESS`` commits it."""
-        path = f"{self.root}/{table}/{self._next_seq(table):08d}.{kind}"
+        path = f"{self.root}/{table}/{self._next_seq(table):08d}.{uuid.uuid4().hex[:8]}.{kind}"
         self._made.add(path)
         return path
 

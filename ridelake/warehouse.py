@@ -49,9 +49,15 @@ class Warehouse:
         return tables.current(self.spark, self.data_dir)
 
     def load_log(self) -> DataFrame:
-        if self.store.exists(LOAD_LOG):
-            return self.store.read(LOAD_LOG)
-        return tables.loads(self.spark, self.data_dir)
+        """The load log; marks count once the table version that they belong to is committed."""
+        if not self.store.exists(LOAD_LOG):
+            return tables.loads(self.spark, self.data_dir)
+        log = self.store.read(LOAD_LOG)
+        mark = log.where("mark_version is not null").select("mark_column", "mark_version").first()
+        if mark and self.store.committed(mark["mark_version"]):
+            marked = F.when(F.col("mark_version").isNotNull(), F.col("marked_at")).otherwise(F.col(mark["mark_column"]))
+            log = log.withColumn(mark["mark_column"], marked)
+        return log.drop("mark_column", "mark_version", "marked_at")
 
     def lines(self) -> DataFrame:
         return tables.lines(self.spark, self.data_dir)
@@ -59,13 +65,16 @@ class Warehouse:
     def rules(self) -> DataFrame:
         return tables.rules(self.spark, self.data_dir)
 
-    def mark_loads(self, column: str, load_ids: DataFrame) -> DataFrame:
-        """Set ``column`` (``staged_at`` or ``applied_at``) to now for the given loads, once."""
+    def mark_loads(self, column: str, load_ids: DataFrame, version: str) -> None:
+        """Set ``column`` (``staged_at`` or ``applied_at``) to now for loads where it is NULL.
+
+        Call this before writing the table version at ``version`` that holds the loads'
+        rows. The marks take effect with that version, so a run that stops before, between
+        or after the two writes can be repeated without losing or doubling a load.
+        """
         log = self.load_log()
         hits = load_ids.select("load_id").distinct().withColumn("_hit", F.lit(True))
-        now = F.current_timestamp().cast(log.schema[column].dataType)
-        updated = (log.join(hits, "load_id", "left")
-                   .withColumn(column, F.when(F.col("_hit") & F.col(column).isNull(), now)
-                               .otherwise(F.col(column)))
-                   .select(*log.columns))
-        return self.store.replace(LOAD_LOG, updated)
+        hit = F.col("_hit") & F.col(column).isNull()
+        self.store.replace(LOAD_LOG, log.join(hits, "load_id", "left").select(
+            *log.columns, F.when(hit, F.lit(column)).alias("mark_column"), F.when(hit, F.lit(version)).alias("mark_version"),
+            F.when(hit, F.current_timestamp().cast(log.schema[column].dataType)).alias("marked_at")))

@@ -58,3 +58,10 @@ def test_other_text_is_kept(spark, text):
 def test_flags(spark):
     df = spark.createDataFrame([(v,) for v in ["1.0", "1", " 1 ", "0", None, "NaN"]], "v string")
     assert [r[0] for r in df.select(flag_set("v")).collect()] == [True, True, True, False, False, False]
+
+
+def test_text_with_a_final_line_break_fails(spark):
+    row = [("2026-03-05\n", "08:00:00\n", "4.5\n")]
+    df = spark.createDataFrame(row, "d string, t string, n string")
+    parsed = (parse_date("d"), parse_time("t"), parse_decimal("n"))
+    assert df.select(*(p.failed for p in parsed)).first() == (True, True, True)
