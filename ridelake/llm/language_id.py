@@ -48,7 +48,8 @@ class LanguageModel:
     def __init__(self, texts: list[bytes], languages: list[str], rounds: int = 8, rate: float = 2.0):
         self.names = sorted(set(languages))
         truth, order = np.array([self.names.index(x) for x in languages], dtype=int), np.random.default_rng(2)
-        found = [np.unique(s, return_counts=True) for s in _subwords(texts)] if texts else []
+        found = [np.unique(s, return_counts=True) for begin in range(0, len(texts), 100)
+                 for s in _subwords(texts[begin:begin + 100])]
         emb = order.normal(0, 0.1, (1 << BITS, WIDTH))
         out = order.normal(0, 0.1, (WIDTH, len(self.names)))
         shuffled = order.permutation(len(found))

@@ -21,7 +21,8 @@ PER_SIDE = 3000
 """Most harmless and most other labelled texts that are used for training."""
 
 SUPPORT = 4
-"""Labelled texts above grade 0 in which a feature must occur."""
+SHARE = 0.01
+"""Number and share of the labelled texts above grade 0 in which a feature must occur."""
 
 RATIO = 8.0
 """How much more often than in harmless texts."""
@@ -44,8 +45,10 @@ class SeverityModel:
     """
 
     def __init__(self, texts: list[bytes], grades: list[int], steps: int = 400):
-        found, first = _features(texts)
-        sets = [np.unique(np.concatenate([f[a:b] for f in found])) for a, b in zip(first, first[1:])]
+        sets = []
+        for begin in range(0, len(texts), 100):
+            found, first = _features(texts[begin:begin + 100])
+            sets += [np.unique(np.concatenate([f[a:b] for f in found])) for a, b in zip(first, first[1:])]
         grades = np.array(grades, dtype=int)
         self.known, self.weights = np.empty(0, np.uint64), np.empty(0)
         self.cuts = np.full(max(1, int(grades.max(initial=0))), np.inf)
@@ -57,31 +60,34 @@ class SeverityModel:
         place = np.searchsorted(self.known, all_fine := np.concatenate(fine))
         place[place == len(self.known)] = 0
         also = np.bincount(place[self.known[place] == all_fine], minlength=len(self.known))
-        telling = (often >= SUPPORT) & (often / len(bad) >= RATIO * (also + 0.5) / (len(fine) + 1))
+        telling = (often >= max(SUPPORT, SHARE * len(bad))) & (often / len(bad) >= RATIO * (also + 0.5) / (len(fine) + 1))
         self.known = self.known[telling]
-        x = np.array([np.isin(self.known, s) for s in sets], dtype=float)
+        held = [np.flatnonzero(np.isin(self.known, s, assume_unique=True)) for s in sets]
         if grades.max() == 1:
-            held = x.sum(axis=1)
-            grades = grades + ((grades == 1) & (held > np.median(held[grades == 1])))
+            often = np.array([len(h) for h in held])
+            grades = grades + ((grades == 1) & (often > np.median(often[grades == 1])))
             self.cuts = np.full(2, np.inf)
-        self._fit(x, grades, steps)
+        self._fit(np.repeat(np.arange(len(held)), [len(h) for h in held]), np.concatenate(held), grades, steps)
+
+    def _fit(self, text: np.ndarray, feature: np.ndarray, y: np.ndarray, steps: int) -> None:
+        """Learn from texts of grades ``y``; the pairs of ``text`` and ``feature`` say which holds what.
 
-    def _fit(self, x: np.ndarray, y: np.ndarray, steps: int) -> None:
-        """Climb the likelihood of the grades, with steps scaled per parameter and a small pull to zero."""
+        Climb the likelihood of the grades, with steps scaled per parameter and a small pull to zero.
+        """
         levels = len(self.cuts)
-        self.weights, self.cuts = np.zeros(x.shape[1]), np.arange(1.0, levels + 1)
-        mean, square = np.zeros(x.shape[1] + levels), np.zeros(x.shape[1] + levels)
+        self.weights, self.cuts = np.zeros(len(self.known)), np.arange(1.0, levels + 1)
+        mean, square = np.zeros(len(self.known) + levels), np.zeros(len(self.known) + levels)
         rows = np.arange(len(y))
         for step in range(1, steps + 1):
             above = np.ones((len(y), levels + 2))
-            above[:, 1:-1] = 1 / (1 + np.exp(self.cuts - (x @ self.weights)[:, None]))
+            above[:, 1:-1] = 1 / (1 + np.exp(self.cuts - np.bincount(text, self.weights[feature], len(y))[:, None]))
             above[:, -1] = 0
             low, high = above[rows, y], above[rows, y + 1]  # chances to be at least, and above, the true grade
             chance = np.maximum(low - high, 1e-9)
             cuts = np.zeros((len(y), levels + 2))
             cuts[rows, y] -= low * (1 - low) / chance
             cuts[rows, y + 1] += high * (1 - high) / chance
-            rise = np.concatenate([x.T @ (1 - low - high) / len(y) - PULL * self.weights, cuts[:, 1:-1].mean(axis=0)])
+            rise = np.concatenate([np.bincount(feature, (1 - low - high)[text], len(self.known)) / len(y) - PULL * self.weights, cuts[:, 1:-1].mean(axis=0)])
             mean, square = 0.9 * mean + 0.1 * rise, 0.99 * square + 0.01 * rise ** 2
             move = 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
             self.weights = self.weights + move[:-levels]
