@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .layout import FEED_COLUMNS, STAGE_COLUMNS
-from .plans import analytics, approx, landing, models, quality, star, typed
+from .plans import (analytics, approx, drift, forecast, keyed_star, landing, models, quality, star, typed,
+                    withdrawal)
 from .sources import tables
 from .streaming import current, feed, first_seen, hourly
 from .warehouse import Warehouse
@@ -80,6 +81,10 @@ def stage_gated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.stage_gated_files(_wh(spark, data_dir, "stage_gated_files")).select(*STAGE_COLUMNS)
 
 
+def feed_drift_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.feed_drift_by_load(tables.stage(spark, data_dir))
+
+
 def inferred_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.inferred_scan(tables.lines(spark, data_dir))
 
@@ -132,6 +137,10 @@ def resume_pending_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.resume_pending_loads(_wh(spark, data_dir, "resume_pending_loads"))
 
 
+def withdraw_load(spark: SparkSession, data_dir: str, load_id: int | None = None) -> DataFrame:
+    return withdrawal.withdraw_load(_wh(spark, data_dir, "withdraw_load"), load_id)
+
+
 def upsert_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from .plans.changes import change_summary
     wh = _wh(spark, data_dir, "upsert_change_summary")
@@ -164,6 +173,10 @@ def star_build_with_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.build_star_with_checks(_wh(spark, data_dir, "star_build_with_checks"))
 
 
+def star_with_declared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keyed_star.build_keyed_star(_wh(spark, data_dir, "star_with_declared_keys"))
+
+
 def rule_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.rule_table_checks(_wh(spark, data_dir, "rule_table_checks"))
 
@@ -350,6 +363,11 @@ def booking_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(spark, data_dir, "booking_value_model", models.booking_value)
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir, "demand_forecast")
+    return forecast.demand_forecast(wh.store.replace("daily_demand", forecast.daily_demand(_bookings(spark, data_dir))))
+
+
 # -- streaming ------------------------------------------------------------------------------
 def _replay(spark: SparkSession, data_dir: str, job: str, start, max_files: int | None = None):
     """Publish every staged load into a stream source (one folder per load) and run the

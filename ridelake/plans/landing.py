@@ -7,7 +7,8 @@
   :func:`ragged_records` inspect landed files before staging.
 * :func:`strict_scan` parses files into the 21 text columns by position and
   rejects whole files that hold a record of another width.
-* :func:`stage_landed_files` appends the records of unstaged loads to staging.
+* :func:`stage_landed_files` appends the records of unstaged loads to staging;
+  :func:`stage_csv_files` does so for a folder of CSV files.
 * :func:`quality_gate` combines header, width and cast checks per file;
   :func:`stage_gated_files` stages only the files that pass it.
 * :func:`inferred_scan` reads one file with inferred column types, for inspection.
@@ -25,7 +26,8 @@ from pyspark.sql import types as T
 from ..functions.casts import any_failure
 from ..functions.text import missing_to_null
 from ..layout import CSV_HEADERS, FEED_COLUMNS, FEED_LAYOUT, FEED_TEXT_SCHEMA
-from ..sources.csv_text import header_names, parsed_records, records
+from ..sources.csv_files import file_lines
+from ..sources.csv_text import header_names, parsed_records, records, unfinished_files
 from ..sources.store import TableStore
 from ..warehouse import STAGING, Warehouse
 
@@ -182,30 +184,52 @@ def file_loads(lines: DataFrame, loads: DataFrame) -> DataFrame:
     return candidates.join(folders, "_prefix").select("file_name", "load_id")
 
 
-def stage_landed_files(wh: Warehouse, exclude_files: DataFrame | None = None) -> DataFrame:
+def whole_records(wh: Warehouse, recs: DataFrame) -> DataFrame:
+    """The records after the headers that have 21 fields, bound to the feed columns.
+
+    Records are parsed once, into the ``landed_records`` table. Those of another width go
+    to the ``quarantine/ragged`` table with file and line.
+    """
+    recs = wh.store.replace("landed_records", recs.where(F.col("record_index") > 1))
+    wh.store.append("quarantine/ragged", recs.where(F.col("field_count") != WIDTH).select(
+        "file_name", F.col("start_line").alias("line_no"), "record_index", "field_count", "record", "load_id"))
+    return recs.where(F.col("field_count") == WIDTH).select(
+        *_bind(recs), "load_id", F.col("record_index").cast("long").alias("line_no"))
+
+
+def finished_files(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Lines of the files that do not end inside a quoted field; the others are listed in
+    ``quarantine/unfinished``."""
+    path = wh.store.append("quarantine/unfinished", unfinished_files(lines))
+    return lines.join(wh.spark.read.schema("file_name string").parquet(path), "file_name", "left_anti")
+
+
+def stage_csv_files(wh: Warehouse, folder: str) -> DataFrame:
+    """Append the records of the CSV files in ``folder`` to staging; return the appended rows.
+
+    A file belongs to the load whose landing path begins its path below ``folder``. Files of
+    no load or of a staged load are skipped, so a repeated run stages nothing twice.
+    """
+    return stage_landed_files(wh, lines=finished_files(wh, file_lines(wh.spark, folder)))
+
+
+def stage_landed_files(wh: Warehouse, exclude_files: DataFrame | None = None,
+                       lines: DataFrame | None = None) -> DataFrame:
     """Append the 21-field records of unstaged loads to staging; return the appended rows.
 
     Records of another width go to the ``quarantine/ragged`` table with file and
     line. The load log gets ``staged_at`` for each staged load.
     """
-    pending = wh.load_log().where(F.col("staged_at").isNull())
-    lines = wh.lines()
+    pending = wh.open_loads().where(F.col("staged_at").isNull())
+    lines = wh.lines() if lines is None else lines
     owners = file_loads(lines, pending)
     if exclude_files is not None:
         owners = owners.join(exclude_files.select("file_name"), "file_name", "left_anti")
     mine = lines.join(owners, "file_name", "left_semi")
-    recs = parsed_records(mine).where(F.col("record_index") > 1).join(owners, "file_name").persist()
-    try:
-        ragged = recs.where(F.col("field_count") != WIDTH)
-        wh.store.append("quarantine/ragged", ragged.select(
-            "file_name", F.col("start_line").alias("line_no"), "field_count", "record", "load_id"))
-        rows = recs.where(F.col("field_count") == WIDTH).select(
-            *_bind(recs), "load_id", F.col("record_index").cast("long").alias("line_no"))
-        path = wh.store.new_version_path(STAGING, "append")
-        wh.mark_loads("staged_at", owners.select("load_id"), path)
-        wh.store.append(STAGING, rows, path)
-    finally:
-        recs.unpersist()
+    rows = whole_records(wh, parsed_records(mine).join(owners, "file_name"))
+    path = wh.store.new_version_path(STAGING, "append")
+    wh.mark_loads("staged_at", owners.select("load_id"), path)
+    wh.store.append(STAGING, rows, path)
     return wh.spark.read.parquet(path)
 
 

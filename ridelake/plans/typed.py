@@ -138,7 +138,7 @@ def incremental_load(wh: Warehouse) -> DataFrame:
 
 def default_pending_load(wh: Warehouse) -> int:
     """Smallest staged load whose log entry has no ``applied_at``."""
-    log = wh.load_log().where(F.col("applied_at").isNull()).select("load_id")
+    log = wh.open_loads().where(F.col("applied_at").isNull()).select("load_id")
     staged = wh.staging().select("load_id").distinct()
     row = staged.join(log, "load_id").agg(F.min("load_id")).first()
     if row is None or row[0] is None:
@@ -157,7 +157,7 @@ def upsert_load(wh: Warehouse, load_id: int | None = None) -> DataFrame:
 
 
 def pending_loads(wh: Warehouse) -> DataFrame:
-    return (wh.load_log().where(F.col("staged_at").isNotNull() & F.col("applied_at").isNull())
+    return (wh.open_loads().where(F.col("staged_at").isNotNull() & F.col("applied_at").isNull())
             .select("load_id"))
 
 

@@ -92,6 +92,12 @@ def records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     return single.unionByName(multi)
 
 
+def unfinished_files(lines: DataFrame) -> DataFrame:
+    """``file_name`` of each file that ends inside a quoted field."""
+    return (lines.groupBy("file_name").agg((F.sum(_quote_parity(F.col("line"))) % 2).alias("_open"))
+            .where("_open = 1").select("file_name"))
+
+
 def raw_fields(record: Column) -> Column:
     """The record's fields as written, quotes included."""
     return F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)

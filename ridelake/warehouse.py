@@ -59,6 +59,33 @@ class Warehouse:
             log = log.withColumn(mark["mark_column"], marked)
         return log.drop("mark_column", "mark_version", "marked_at")
 
+    def open_loads(self) -> DataFrame:
+        """The load log without withdrawn loads."""
+        return self.load_log().where("fetch_status <> 'withdrawn'")
+
+    def _replace_log(self, log: DataFrame) -> None:
+        none = F.lit(None)
+        self.store.replace(LOAD_LOG, log.select(
+            "*", none.cast("string").alias("mark_column"), none.cast("string").alias("mark_version"),
+            none.cast(log.schema["staged_at"].dataType).alias("marked_at")))
+
+    def new_load(self, landing_path: str, fetch_status: str) -> int:
+        """Add a load to the log, numbered after all others, and return its id."""
+        log = self.load_log()
+        load_id = (log.agg(F.max("load_id")).first()[0] or 0) + 1
+        known = {"load_id": F.lit(load_id), "landing_path": F.lit(landing_path), "fetch_status": F.lit(fetch_status),
+                 "fetched_at": F.current_timestamp()}
+        row = self.spark.range(1).select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                                           for f in log.schema])
+        self._replace_log(log.union(row))
+        return load_id
+
+    def mark_withdrawn(self, load_id: int) -> None:
+        """Close a load for good: no job stages or merges it again."""
+        log = self.load_log()
+        self._replace_log(log.withColumn("fetch_status", F.when(F.col("load_id") == load_id, "withdrawn")
+                                         .otherwise(F.col("fetch_status"))))
+
     def lines(self) -> DataFrame:
         return tables.lines(self.spark, self.data_dir)
 
