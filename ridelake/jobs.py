@@ -116,7 +116,7 @@ def latest_per_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     stage = tables.stage(spark, data_dir)
     dated = stage.where(~parse_date("booking_date").failed).withColumn(
         "_d", parse_date("booking_date").value)
-    order = booking_order(FEED_COLUMNS)
+    order = [*booking_order(FEED_COLUMNS), F.col("booking_date").desc_nulls_last()]
     order[0] = F.col("_d").desc_nulls_first()
     return latest_per_key(dated, ["booking_id"], order).select(*STAGE_COLUMNS)
 
@@ -221,22 +221,24 @@ def _dimensions(spark: SparkSession, data_dir: str, job: str):
     wh = _wh(spark, data_dir, job)
     stage = wh.staging()
     customers, drivers = star.build_dimensions(wh, stage)
-    return wh, stage, customers, drivers
+    by_customer, by_group = quality.dimension_matches(customers, drivers)
+    return (wh, stage, drivers, wh.store.replace("customer_matches", by_customer),
+            wh.store.replace("driver_matches", by_group))
 
 
 def fact_fanout_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh, stage, customers, drivers = _dimensions(spark, data_dir, "fact_fanout_bookings")
-    return quality.fact_fanout_bookings(stage, customers, drivers, wh.layout)
+    wh, stage, _, by_customer, by_group = _dimensions(spark, data_dir, "fact_fanout_bookings")
+    return quality.fact_fanout_bookings(stage, by_customer, by_group, wh.layout)
 
 
 def fact_measure_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh, stage, customers, drivers = _dimensions(spark, data_dir, "fact_measure_overcount")
-    return quality.fact_measure_overcount(stage, customers, drivers, wh.layout)
+    wh, stage, _, by_customer, by_group = _dimensions(spark, data_dir, "fact_measure_overcount")
+    return quality.fact_measure_overcount(stage, by_customer, by_group, wh.layout)
 
 
 def driver_group_booking_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh, stage, customers, drivers = _dimensions(spark, data_dir, "driver_group_booking_stats")
-    return analytics.driver_group_booking_stats(stage, customers, drivers, wh.layout)
+    wh, stage, drivers, by_customer, _ = _dimensions(spark, data_dir, "driver_group_booking_stats")
+    return analytics.driver_group_booking_stats(stage, by_customer, drivers, wh.layout)
 
 
 def driver_rating_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

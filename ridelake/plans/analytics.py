@@ -162,23 +162,23 @@ def payment_mix_by_vehicle(b: DataFrame) -> DataFrame:
     return mix.withColumn("share", F.col("rides") / F.sum("rides").over(w))
 
 
-def driver_group_booking_stats(stage: DataFrame, customers: DataFrame, drivers: DataFrame,
+def driver_group_booking_stats(stage: DataFrame, c_mult: DataFrame, drivers: DataFrame,
                                layout=FEED_LAYOUT) -> DataFrame:
     """Fact rows and mean booking value per driver group, without building the fact.
 
     A staged row appears in the fact once per dimension row it matches; its rows
     for a driver group number the customer matches (at least one). Weighting each
-    staged row by that count gives the fact's counts and means exactly.
+    staged row by that count gives the fact's counts and means exactly. ``c_mult`` holds
+    the matches per customer id (:func:`~ridelake.plans.quality.dimension_matches`).
     """
     rating = lenient_value(next(c for c in layout if c.name == "driver_ratings"))
     value = lenient_value(next(c for c in layout if c.name == "booking_value"))
-    c_mult = customers.groupBy(F.col("customer_id").alias("_cid")).agg(F.count(F.lit(1)).alias("_mc"))
     rows = stage.select(F.col("customer_id").alias("_cust"), rating.alias("_rating"),
                         F.col("vehicle_type").alias("_vt"), value.alias("_value"))
     keyed = (rows.join(drivers.select("driver_id", F.col("driver_ratings").alias("_dr"),
                                       F.col("vehicle_type").alias("_dvt")),
                        (F.col("_rating") == F.col("_dr")) & (F.col("_vt") == F.col("_dvt")))
-             .join(c_mult, F.col("_cust") == F.col("_cid"), "left")
+             .join(c_mult, F.col("_cust") == F.col("customer_id"), "left")
              .withColumn("_w", F.coalesce("_mc", F.lit(1))))
     per = keyed.groupBy("driver_id").agg(
         F.sum("_w").cast("long").alias("fact_rows"),

@@ -131,31 +131,41 @@ def customer_rating_conflicts(stage: DataFrame, layout=FEED_LAYOUT, customers: D
             .where(F.col("ratings") > 1))
 
 
-def _fact_multiplicity(stage: DataFrame, layout, customers: DataFrame, drivers: DataFrame) -> DataFrame:
+def dimension_matches(customers: DataFrame, drivers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """How many dimension rows each customer id, and each driver rating and vehicle type, matches.
+
+    Write both before joining them to bookings: Spark splits a customer with very many
+    bookings over tasks only where the other side is not aggregated in the same plan.
+    """
+    return (customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_mc")),
+            drivers.groupBy(F.col("driver_ratings").alias("_dr"), F.col("vehicle_type").alias("_vt")).agg(
+                F.count(F.lit(1)).alias("_md")))
+
+
+def _fact_multiplicity(stage: DataFrame, layout, c_mult: DataFrame, d_mult: DataFrame) -> DataFrame:
     """Per staged row, how many fact rows the two left joins give it (at least 1 each).
 
     The fact repeats a staged row once per matching dimension row; counting the
     matches per join key gives the same numbers without producing the fan-out.
     """
     rating = lenient_value(next(c for c in layout if c.name == "driver_ratings"))
-    c_mult = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_mc"))
-    d_mult = drivers.groupBy(F.col("driver_ratings").alias("_dr"), F.col("vehicle_type").alias("_vt")).agg(
-        F.count(F.lit(1)).alias("_md"))
     rows = stage.select("booking_id", "booking_value", "customer_id", rating.alias("_rating"), "vehicle_type")
     j = (rows.join(c_mult, "customer_id", "left")
          .join(d_mult, (F.col("_rating") == F.col("_dr")) & (F.col("vehicle_type") == F.col("_vt")), "left"))
     return j.withColumn("_mult", F.coalesce("_mc", F.lit(1)) * F.coalesce("_md", F.lit(1)))
 
 
-def fact_fanout_bookings(stage: DataFrame, customers: DataFrame, drivers: DataFrame, layout=FEED_LAYOUT) -> DataFrame:
-    m = _fact_multiplicity(stage.where(F.col("booking_id").isNotNull()), layout, customers, drivers)
+def fact_fanout_bookings(stage: DataFrame, c_mult: DataFrame, d_mult: DataFrame, layout=FEED_LAYOUT) -> DataFrame:
+    """Bookings with more fact rows than staged rows; the counts come from :func:`dimension_matches`."""
+    m = _fact_multiplicity(stage.where(F.col("booking_id").isNotNull()), layout, c_mult, d_mult)
     per = m.groupBy("booking_id").agg(F.count(F.lit(1)).alias("staged_rows"), F.sum("_mult").cast("long").alias("fact_rows"))
     return per.where(F.col("fact_rows") > F.col("staged_rows"))
 
 
-def fact_measure_overcount(stage: DataFrame, customers: DataFrame, drivers: DataFrame, layout=FEED_LAYOUT) -> DataFrame:
+def fact_measure_overcount(stage: DataFrame, c_mult: DataFrame, d_mult: DataFrame, layout=FEED_LAYOUT) -> DataFrame:
+    """Rows and booking value of staging and of the fact; the counts come from :func:`dimension_matches`."""
     value = lenient_value(next(c for c in layout if c.name == "booking_value"))
-    m = _fact_multiplicity(stage, layout, customers, drivers).withColumn("_v", value)
+    m = _fact_multiplicity(stage, layout, c_mult, d_mult).withColumn("_v", value)
     return m.agg(F.count(F.lit(1)).cast("long").alias("staged_rows"),
                  F.sum("_v").cast(SUM_DECIMAL).alias("staged_value"),
                  F.sum("_mult").cast("long").alias("fact_rows"),
@@ -164,9 +174,8 @@ def fact_measure_overcount(stage: DataFrame, customers: DataFrame, drivers: Data
 
 def typed_customer_orphans(typed: DataFrame, customers: DataFrame) -> DataFrame:
     refs = customers.select(F.col("customer_id").alias("_ref"))
-    child = typed.where(F.col("customer_id").isNotNull())
-    orphans = child.join(refs, child["customer_id"] == refs["_ref"], "left_anti")
-    return orphans.groupBy("customer_id").agg(F.count(F.lit(1)).alias("bookings"))
+    child = typed.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count("*").alias("bookings"))
+    return child.join(refs, child["customer_id"] == refs["_ref"], "left_anti")
 
 
 def typed_only_bookings(typed: DataFrame, stage: DataFrame) -> DataFrame:

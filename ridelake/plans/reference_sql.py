@@ -179,7 +179,7 @@ WITH dated AS (
 ok AS (SELECT * FROM dated WHERE booking_date IS NULL OR booking_date = '' OR d IS NOT NULL)
 SELECT booking_date, booking_time, booking_id, booking_status, customer_id, vehicle_type, pickup_location, drop_location, avg_vtat, avg_ctat, cancelled_rides_by_customer, reason_for_cancelling_by_customer, cancelled_rides_by_driver, driver_cancellation_reason, incomplete_rides, incomplete_rides_reason, booking_value, ride_distance, driver_ratings, customer_rating, payment_method, load_id, line_no FROM (
     SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY d DESC NULLS FIRST, booking_time DESC NULLS LAST,
-        booking_status DESC NULLS LAST, customer_id DESC NULLS LAST, vehicle_type DESC NULLS LAST, pickup_location DESC NULLS LAST, drop_location DESC NULLS LAST, avg_vtat DESC NULLS LAST, avg_ctat DESC NULLS LAST, cancelled_rides_by_customer DESC NULLS LAST, reason_for_cancelling_by_customer DESC NULLS LAST, cancelled_rides_by_driver DESC NULLS LAST, driver_cancellation_reason DESC NULLS LAST, incomplete_rides DESC NULLS LAST, incomplete_rides_reason DESC NULLS LAST, booking_value DESC NULLS LAST, ride_distance DESC NULLS LAST, driver_ratings DESC NULLS LAST, customer_rating DESC NULLS LAST, payment_method DESC NULLS LAST, load_id, line_no) AS rn
+        booking_status DESC NULLS LAST, customer_id DESC NULLS LAST, vehicle_type DESC NULLS LAST, pickup_location DESC NULLS LAST, drop_location DESC NULLS LAST, avg_vtat DESC NULLS LAST, avg_ctat DESC NULLS LAST, cancelled_rides_by_customer DESC NULLS LAST, reason_for_cancelling_by_customer DESC NULLS LAST, cancelled_rides_by_driver DESC NULLS LAST, driver_cancellation_reason DESC NULLS LAST, incomplete_rides DESC NULLS LAST, incomplete_rides_reason DESC NULLS LAST, booking_value DESC NULLS LAST, ride_distance DESC NULLS LAST, driver_ratings DESC NULLS LAST, customer_rating DESC NULLS LAST, payment_method DESC NULLS LAST, load_id, line_no, booking_date DESC NULLS LAST) AS rn
     FROM ok
 ) WHERE rn = 1"""
 
@@ -191,6 +191,29 @@ WHERE r.booking_id IS NULL OR r.booking_id NOT IN (SELECT booking_id FROM kept W
 UNION ALL
 SELECT * FROM kept"""
 
+# The latest applied load is taken back; its bookings get the row that the other applied loads give them.
+WITHDRAW_LOAD = "WITH" + KEPT.replace("        FROM good\n", """        FROM good
+        WHERE load_id IN (SELECT load_id FROM ride_loads WHERE applied_at IS NOT NULL)
+          AND load_id <> (SELECT max(load_id) FROM ride_loads WHERE applied_at IS NOT NULL)
+""") + """,
+withdrawn AS (
+    SELECT booking_id FROM good
+    WHERE booking_id IS NOT NULL AND load_id = (SELECT max(load_id) FROM ride_loads WHERE applied_at IS NOT NULL)
+)
+SELECT * FROM ride_current WHERE booking_id IS NULL OR booking_id NOT IN (SELECT booking_id FROM withdrawn)
+UNION ALL
+SELECT * FROM kept WHERE booking_id IN (SELECT booking_id FROM withdrawn)"""
+
+STAR_WITH_DECLARED_KEYS = "WITH" + KEPT + """,
+drivers AS (
+    SELECT row_number() OVER (ORDER BY driver_ratings DESC NULLS FIRST, vehicle_type ASC NULLS LAST) AS driver_id,
+           driver_ratings, vehicle_type
+    FROM (SELECT DISTINCT driver_ratings, vehicle_type FROM kept WHERE booking_id IS NOT NULL)
+)
+SELECT k.booking_id, k.customer_id, d.driver_id, k.* EXCLUDE (booking_id, customer_id)
+FROM kept k LEFT JOIN drivers d ON k.driver_ratings = d.driver_ratings AND k.vehicle_type = d.vehicle_type
+WHERE k.booking_id IS NOT NULL"""
+
 # The batch of upsert_bookings: the smallest staged load not yet applied.
 UPSERT_BOOKINGS = "WITH" + TYPED_STAGE.replace("FROM ride_stage", """FROM ride_stage
     WHERE load_id = (SELECT min(s.load_id) FROM ride_stage s JOIN ride_loads l USING (load_id) WHERE l.applied_at IS NULL)""") + """,
@@ -294,6 +317,22 @@ SELECT
     load_id, line_no
 FROM ride_stage"""
 
+FEED_DRIFT_BY_LOAD = "WITH clean AS (" + NORMALIZE_MISSING_TOKENS + """
+),
+cells AS (
+    SELECT load_id, column_name, value
+    FROM clean UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (load_id, line_no))))
+),
+counts AS (SELECT load_id, column_name, count(*) AS n, count(*) - count(value) AS missing FROM cells GROUP BY ALL),
+first_loads AS (
+    SELECT column_name, value, min(load_id) AS load_id FROM cells WHERE value IS NOT NULL GROUP BY ALL
+),
+fresh AS (SELECT load_id, column_name, count(*) AS new_values FROM first_loads GROUP BY ALL)
+SELECT c.load_id, c.column_name, c.missing / c.n, sum(c.missing) OVER earlier / sum(c.n) OVER earlier,
+       coalesce(f.new_values, 0)
+FROM counts c LEFT JOIN fresh f USING (load_id, column_name)
+WINDOW earlier AS (PARTITION BY c.column_name ORDER BY c.load_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
 DEDUPE_RESTAGED_ROWS = "SELECT DISTINCT booking_date, booking_time, booking_id, booking_status, customer_id, vehicle_type, pickup_location, drop_location, avg_vtat, avg_ctat, cancelled_rides_by_customer, reason_for_cancelling_by_customer, cancelled_rides_by_driver, driver_cancellation_reason, incomplete_rides, incomplete_rides_reason, booking_value, ride_distance, driver_ratings, customer_rating, payment_method, load_id, line_no FROM ride_stage"
 
 LENGTH_LIMIT_REPORT = """
