@@ -14,6 +14,7 @@ from .layout import FEED_COLUMNS, STAGE_COLUMNS
 from .plans import (analytics, approx, drift, forecast, keyed_star, landing, models, quality, star, typed,
                     withdrawal)
 from .sources import tables
+from .sources.csv_text import parsed_records
 from .streaming import current, feed, first_seen, hourly
 from .warehouse import Warehouse
 
@@ -61,7 +62,7 @@ def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir, "strict_csv_scan")
-    rows, failed = landing.strict_scan(wh.lines())
+    rows, failed = landing.strict_scan(wh.store.replace("landed_records", parsed_records(wh.lines())))
     wh.store.replace("failed_files", failed)
     return rows
 
@@ -386,12 +387,12 @@ def stream_latest_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _replay(spark, data_dir, "stream_latest_booking",
                  lambda s, store, cp: current.start_current_table(s, store, cp, tables.layout(spark, data_dir)),
                  max_files=64)
-    return current.current_table(wh.store)
+    return current.compact(wh.store)
 
 
 def stream_first_seen_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _replay(spark, data_dir, "stream_first_seen_booking", first_seen.start_first_seen, max_files=64)
-    return first_seen.first_seen_table(wh.store)
+    return first_seen.compact(wh.store)
 
 
 def stream_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,9 +77,11 @@ def evaluate(spark: SparkSession, rules: list[Rule], tables: dict[str, DataFrame
             parts.append(unique_failures(tables[r.table_name], r.column_name)
                          .select(F.lit(r.rule_id).cast("long").alias("rule_id"), "failures"))
         elif r.rule == "relationships":
-            parts.append(relationship_failures(tables[r.table_name], r.column_name, tables[r.ref_table],
-                                               r.ref_column)
-                         .select(F.lit(r.rule_id).cast("long").alias("rule_id"), "failures"))
+            if r.ref_table and r.ref_column:
+                failures = relationship_failures(tables[r.table_name], r.column_name, tables[r.ref_table], r.ref_column)
+            else:  # without a referenced column no value has an equal in it
+                failures = tables[r.table_name].agg(F.count(r.column_name).alias("failures"))
+            parts.append(failures.select(F.lit(r.rule_id).cast("long").alias("rule_id"), "failures"))
         else:
             raise ValueError(f"unknown rule {r.rule!r} (rule {r.rule_id})")
     for table, rs in row_rules.items():

@@ -139,9 +139,12 @@ def _bind(recs: DataFrame) -> list:
     return [F.try_element_at("fields", F.lit(i + 1)).alias(c) for i, c in enumerate(FEED_COLUMNS)]
 
 
-def strict_scan(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows of files whose records all have 21 fields, failed files with their first bad line)."""
-    recs = parsed_records(lines).where(F.col("record_index") > 1)
+def strict_scan(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows of files whose records all have 21 fields, failed files with their first bad line).
+
+    ``recs`` are parsed records, best read back from storage as they are used twice.
+    """
+    recs = recs.where(F.col("record_index") > 1)
     bad = recs.where(F.col("field_count") != WIDTH)
     failed = bad.groupBy("file_name").agg(F.min("start_line").alias("first_bad_line"),
                                           F.count(F.lit(1)).alias("bad_records"))

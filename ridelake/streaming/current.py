@@ -2,11 +2,11 @@
 
 Each micro-batch is cast and checked (failing rows go to a quarantine folder
 named by the batch id, so a replayed batch rewrites rather than duplicates it),
-reduced to the best row per booking id, and merged into the table. "Best" is the
+reduced to the best row per booking id, and appended to the table. "Best" is the
 greatest (load, NULL date first, date, time, other feed columns with NULL lowest),
 a total order whose maximum does not depend on how rows are split into batches.
-The merge is an upsert that keeps the greater of the stored and the new row, so
-replaying a batch after a restart changes nothing.
+Readers take the best of a booking's appended rows, so replaying a batch after a
+restart changes nothing. :func:`compact` folds the appended rows into one per booking.
 """
 
 from __future__ import annotations
@@ -35,37 +35,34 @@ def best_per_booking(typed: DataFrame) -> DataFrame:
     return best.select(F.col("_r.k").alias("_key"), *[F.col(f"_r.{c}").alias(c) for c in FEED_COLUMNS])
 
 
-def merge_batch(store: TableStore, batch: DataFrame, batch_id: int, layout=FEED_LAYOUT) -> None:
+def append_batch(store: TableStore, batch: DataFrame, batch_id: int, layout=FEED_LAYOUT) -> None:
     casted = cast_stage(batch, layout).persist()
     try:
         quarantine_rows(casted, layout).write.mode("overwrite").parquet(
             store.path(f"quarantine/{TABLE}/batch={batch_id}"))
-        fresh = best_per_booking(good_rows(casted))
-        if store.exists(TABLE):
-            stored = store.read(TABLE)
-            keys = fresh.select(F.col("booking_id").alias("_id"))
-            untouched = stored.join(keys, stored["booking_id"] == keys["_id"], "left_anti")
-            contested = stored.join(keys, stored["booking_id"] == keys["_id"], "left_semi")
-            winners = (contested.unionByName(fresh)
-                       .groupBy("booking_id")
-                       .agg(F.max(F.struct("_key", *[F.col(c) for c in FEED_COLUMNS if c != "booking_id"]))
-                            .alias("_w"))
-                       .select("booking_id", "_w.*"))
-            merged = untouched.unionByName(winners)
-        else:
-            merged = fresh
-        store.replace(TABLE, merged.select("_key", *FEED_COLUMNS))
+        store.append(TABLE, best_per_booking(good_rows(casted)))
     finally:
         casted.unpersist()
 
 
 def start_current_table(stream: DataFrame, store: TableStore, checkpoint: str, layout=FEED_LAYOUT):
     return (stream.writeStream
-            .foreachBatch(lambda df, batch_id: merge_batch(store, df, batch_id, layout))
+            .foreachBatch(lambda df, batch_id: append_batch(store, df, batch_id, layout))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())
 
 
+def _best_rows(store: TableStore) -> DataFrame:
+    rest = [c for c in FEED_COLUMNS if c != "booking_id"]
+    return (store.read(TABLE).groupBy("booking_id").agg(F.max(F.struct("_key", *rest)).alias("_r"))
+            .select("_r._key", *[F.col("booking_id") if c == "booking_id" else F.col(f"_r.{c}") for c in FEED_COLUMNS]))
+
+
 def current_table(store: TableStore) -> DataFrame:
-    return store.read(TABLE).select(*FEED_COLUMNS)
+    return _best_rows(store).select(*FEED_COLUMNS)
+
+
+def compact(store: TableStore) -> DataFrame:
+    """Rewrite the table with one row per booking, between runs of the stream; return it."""
+    return store.replace(TABLE, _best_rows(store)).select(*FEED_COLUMNS)

@@ -2,8 +2,9 @@
 
 "First" is the least (load_id, line_no), so the state is a running minimum per
 booking id kept by Spark's streaming aggregation in the checkpoint. Output mode
-``update`` emits a booking whenever its first record changes, and the sink upserts
-those rows by booking id; a replayed batch writes the same rows again.
+``update`` emits a booking whenever its first record changes. The sink appends those
+rows and readers take the least per booking, so a replayed batch changes nothing.
+:func:`compact` folds the appended rows into one per booking.
 """
 
 from __future__ import annotations
@@ -11,16 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.upsert import upsert
 from ..sources.store import TableStore
 
 TABLE = "stream_first_seen"
 COLUMNS = ["booking_id", "load_id", "line_no", "booking_status"]
 
 
-def first_records(stream: DataFrame) -> DataFrame:
+def first_records(rows: DataFrame) -> DataFrame:
     """Least (load, line) record per booking id; records sharing both come in status order, NULL first."""
-    firsts = (stream.where(F.col("booking_id").isNotNull())
+    firsts = (rows.where(F.col("booking_id").isNotNull())
               .groupBy("booking_id")
               .agg(F.min(F.struct("load_id", "line_no", "booking_status")).alias("_f")))
     return firsts.select("booking_id", "_f.load_id", "_f.line_no", "_f.booking_status")
@@ -28,9 +28,7 @@ def first_records(stream: DataFrame) -> DataFrame:
 
 def _sink(store: TableStore):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*COLUMNS)
-        table = upsert(store.read(TABLE), rows, "booking_id") if store.exists(TABLE) else rows
-        store.replace(TABLE, table)
+        store.append(TABLE, batch.select(*COLUMNS))
     return write
 
 
@@ -43,4 +41,9 @@ def start_first_seen(stream: DataFrame, store: TableStore, checkpoint: str):
 
 
 def first_seen_table(store: TableStore) -> DataFrame:
-    return store.read(TABLE).select(*COLUMNS)
+    return first_records(store.read(TABLE))
+
+
+def compact(store: TableStore) -> DataFrame:
+    """Rewrite the table with one row per booking, between runs of the stream; return it."""
+    return store.replace(TABLE, first_seen_table(store))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridelake.plans import landing
 from ridelake.sources import tables
-from ridelake.sources.csv_text import field_values, records
+from ridelake.sources.csv_text import field_values, parsed_records, records
 
 from .brute_csv import parse, render, value
 
@@ -63,7 +63,7 @@ def test_feed_shape_and_ragged_records(spark):
 def test_strict_scan_rejects_whole_files(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     brute = _brute(spark, data_dir)
-    rows, failed = landing.strict_scan(tables.lines(spark, data_dir))
+    rows, failed = landing.strict_scan(parsed_records(tables.lines(spark, data_dir)))
     bad_files = {f for f, recs in brute.items() if any(len(fl) != 21 for _, fl in recs[1:])}
     assert {r["file_name"] for r in failed.collect()} == bad_files
     got = sorted((r["file_name"], r["record_no"], r["booking_id"]) for r in rows.collect())
@@ -78,7 +78,7 @@ def test_strict_scan_keeps_good_files(spark):
                    ["2026-1-1", 'say "hi"\nthere', *[None] * 19]])
     bad = render([["h"] * 21, ["x"] * 20])
     df = _lines_frame(spark, {"in/good.csv": text, "in/bad.csv": bad})
-    rows, failed = landing.strict_scan(df)
+    rows, failed = landing.strict_scan(parsed_records(df))
     got = sorted(rows.collect(), key=lambda r: r["record_no"])
     assert [r["record_no"] for r in got] == [1, 2]
     assert got[0]["booking_date"] is None and got[0]["booking_time"] == ""

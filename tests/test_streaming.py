@@ -33,6 +33,7 @@ def test_restart_neither_loses_nor_repeats(spark):
         feed.run_available(lambda: first_seen.start_first_seen(feed.stage_stream(spark, source), store, checkpoint))
     # A run with nothing new must change nothing.
     feed.run_available(lambda: first_seen.start_first_seen(feed.stage_stream(spark, source), store, checkpoint))
+    assert store.read(first_seen.TABLE).count() >= first_seen.compact(store).count()
     got = first_seen.first_seen_table(store)
     want = stage.where(F.col("booking_id").isNotNull()).select("booking_id").distinct().count()
     assert got.count() == want and got.select("booking_id").distinct().count() == want
