@@ -86,15 +86,19 @@ def plain_spans(text: str) -> list[Span]:
 
 
 def _islands(text: str) -> list[list[tuple[int, int]]]:
-    """Runs of neighbouring tokens with a digit or ``@``; no span reaches beyond one."""
+    """Runs of neighbouring tokens with a digit or ``@``; no span reaches beyond one.
+
+    Tokens are given without punctuation at their ends, which does not part neighbours.
+    """
     runs: list[list[tuple[int, int]]] = []
+    before = -1
     for m in _TOKEN.finditer(text):
-        start, end = m.start(), m.end()
-        end -= len(m[0]) - len(m[0].rstrip(_EDGE))
-        if runs and start - runs[-1][-1][1] == 1 and text[start - 1] == " ":
-            runs[-1].append((start, end))
+        token = (m.start(), m.start() + len(m[0].rstrip(_EDGE)))
+        if runs and m.start() - before == 1 and text[before] == " ":
+            runs[-1].append(token)
         else:
-            runs.append([(start, end)])
+            runs.append([token])
+        before = m.end()
     return runs
 
 

@@ -167,6 +167,15 @@ def test_personal_data(spark):
     assert masked[0].text == "call <phone> now" and masked[40].text == "é <card> <card> end" and masked[42].text is None
 
 
+def test_phone_with_brackets_before_an_address(spark):
+    """Addresses and numbers are made up."""
+    docs = _docs(spark, [f"call +1 (555) 010-{i:04} now" for i in range(20)] + [f"host 192.0.2.{i} up" for i in range(20)])
+    text = "+1 (555) 010-0199 192.0.2.7"
+    plain = personal_data.plain_spans(text)
+    assert plain == [("ip", 18, 27)]
+    assert personal_data.added_spans(text, plain, personal_data.train(docs)) == [("phone", 0, 17)]
+
+
 def test_best_edges_equal_brute_force():
     from itertools import combinations
     lengths, counts = np.array([1, 3, 4, 9, 10, 20.0]), np.array([5, 1, 7, 2, 3, 1.0])
