@@ -2,10 +2,12 @@
 
 Fixed patterns find what is written plainly. They read from left to right and do not try
 again, so a number that touches another one is lost: ``+1 (555) 010-0199 192.0.2.7`` is no
-phone number of 15 digits. A semi-Markov conditional random field looks at such places as
-a whole. It scores spans of up to ``LONGEST`` neighbouring tokens by features of the whole
-span, and dynamic programming chooses boundaries and kinds jointly. It learns from plain
-findings in a bounded sample of the texts, and only ever adds spans to those of the patterns.
+phone number of 15 digits. Other spellings, as a phone number without the plus, fit no pattern.
+A semi-Markov conditional random field therefore reads all neighbouring tokens with digits as
+a whole. It scores spans of up to ``LONGEST`` of them by features of the whole span, and
+dynamic programming chooses boundaries and kinds jointly. It learns from plain findings in a
+bounded sample of the texts, as written and in other spellings, and only ever adds spans to
+those of the patterns.
 """
 
 from __future__ import annotations
@@ -31,11 +33,14 @@ SAMPLE = 4000
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@" + _DOMAIN.pattern)
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _ANY = re.compile(r"[0-9@]")
-_TOKEN = re.compile(r"[^\s\"'=,;:|<>]*[0-9@][^\s\"'=,;:|<>]*")
+_TOKEN = re.compile(r"(?<![!#-&(-+\--9?-{}~])[!#-&(-+\--/?A-{}~]*+[0-9@][!#-&(-+\--9?-{}~]*+")
+"""Printable ASCII without quotes and separators, so a number next to a Chinese character stands alone."""
+
 _EDGE = ".!?*#$%&)_-"
 
 Span = tuple[str, int, int]
@@ -114,12 +119,35 @@ def _lost(text: str) -> list[tuple[int, int]]:
     return [(a, b) for kind, a, b in _matches(text) if b - a > 8 and not _valid(kind, text[a:b])]
 
 
+def _possible(text: str) -> list[str]:
+    """The kinds whose digits or form a span has, however it is spelled."""
+    digits = _digits(text)
+    return [kind for kind, fits in (("email", "@" in text and _EMAIL.fullmatch(text)), ("ip", _IP.fullmatch(text)),
+                                    ("card", True), ("phone", True)) if fits and _valid(kind, text if kind == "ip" else digits)]
+
+
+def _respelled(kind: str, text: str) -> list[str]:
+    """Other ways to write a card or phone number; bare digits are no sign of a phone and left out."""
+    if kind == "card":
+        digits = _digits(text)
+        ends = (4, 10, 15) if len(digits) == 15 else (*range(4, len(digits), 4), len(digits))
+        return [" ".join(digits[a:b] for a, b in zip((0, *ends), ends))]
+    if kind == "phone":
+        return [t for t in (text[1:], re.sub(r"^\+[0-9]+[^0-9(]*", "", text)) if not t.isdigit() and _valid(kind, t)]
+    return []
+
+
+def _groups(text: str) -> str:
+    """How long the groups of digits are, whatever stands between them."""
+    return " ".join(["groups", *(str(len(g)) for g in re.findall(r"[0-9]+", text))])
+
+
 def _features(text: str) -> tuple[str, ...]:
     """What a span looks like as a whole."""
     digits = _digits(text)
     shape = re.sub(r"[A-Za-z]+", "a", re.sub(r"[0-9]+", "0", text))
-    return ("any", f"digits {min(len(digits), 20)}", f"shape {shape[:24]}",
-            f"email {bool(re.fullmatch(r'[A-Za-z0-9._%+-]+@' + _DOMAIN.pattern, text))}",
+    return ("any", f"digits {min(len(digits), 20)}", f"shape {shape[:24]}", _groups(text),
+            f"email {bool(_EMAIL.fullmatch(text))}",
             f"ip {bool(_IP.fullmatch(text)) and _octets(text)}",
             f"card {bool(_CARD.fullmatch(text)) and _valid('card', text)}",
             f"phone {bool(_PHONE.fullmatch(text)) and _valid('phone', text)}")
@@ -167,22 +195,30 @@ class SpanModel:
                 for f in features:
                     self.weights[kind, f] = self.weights.get((kind, f), 0.0) + step
 
-    def decode(self, texts: dict[tuple[int, int], str]) -> list[tuple[int, int, str]]:
-        """The most likely segmentation of an island."""
-        n, segments = max(j for _, j in texts) + 1, self._segments(texts)
-        ending: dict[int, list] = {}
-        for (i, j, kind), (score, _) in segments.items():
-            ending.setdefault(j, []).append((score, i, kind))
+    def decode(self, text: str, run: list[tuple[int, int]]) -> list[Span]:
+        """The most likely segmentation of an island into possible spans, in time linear in its length.
+
+        Many other numbers have as many digits as a phone number. One without a plus must
+        therefore have its digits grouped as known ones have.
+        """
         best, came = [0.0], []
-        for j in range(n):
-            score, i, kind = max([(best[i] + s, i, kind) for s, i, kind in ending[j]] + [(best[j], j, "")])
-            best.append(score)
-            came.append((i, kind))
-        spans, j = [], n - 1
+        for j, (_, end) in enumerate(run):
+            found = (best[j], j, "")
+            for i in range(max(0, j + 1 - LONGEST), j + 1):
+                part = text[run[i][0]:end]
+                kinds = _possible(part)
+                if "phone" in kinds and part[0] != "+" and self.weights.get(("phone", _groups(part)), 0.0) <= 0:
+                    kinds.remove("phone")
+                if kinds:
+                    features = _features(part)
+                    found = max(found, *((best[i] + self._score(kind, features), i, kind) for kind in kinds), key=lambda f: f[0])
+            best.append(found[0])
+            came.append(found[1:])
+        spans, j = [], len(run) - 1
         while j >= 0:
             i, kind = came[j]
             if kind:
-                spans.append((i, j, kind))
+                spans.append((kind, run[i][0], run[j][1]))
             j = i - 1
         return spans[::-1]
 
@@ -205,26 +241,22 @@ def train(docs: DataFrame) -> SpanModel:
             if len(run) <= 3 * LONGEST and not wrong(run[0][0], run[-1][1]):
                 texts = _texts(text, run)
                 if texts:
-                    islands.append((texts, {(i, j, true[run[i][0], run[j][1]]) for i, j in texts if (run[i][0], run[j][1]) in true}))
-    return SpanModel(islands[:SAMPLE])
+                    truth = {(i, j, true[run[i][0], run[j][1]]) for i, j in texts if (run[i][0], run[j][1]) in true}
+                    islands.append((texts, truth))
+                    for i, j, kind in sorted(truth):
+                        for other in _respelled(kind, texts[i, j]):
+                            again = _islands(other)[0]
+                            if len(again) <= LONGEST:
+                                islands.append((_texts(other, again), {(0, len(again) - 1, kind)}))
+    return SpanModel(islands[:2 * SAMPLE])
 
 
 def added_spans(text: str, plain: list[Span], model: SpanModel) -> list[Span]:
-    """Spans that the model finds where a pattern matched without a valid result, apart from ``plain``.
-
-    Long runs of numbers are cut after every 200 tokens, which bounds the work per step.
-    """
-    lost = _lost(text) if _ANY.search(text) else []
-    if not lost:
+    """Spans that the model finds apart from ``plain``."""
+    if not _ANY.search(text):
         return []
-    spans, at_lost, at_plain = [], _touching(lost), _touching([s[1:] for s in plain])
-    for run in _islands(text):
-        if not at_lost(run[0][0], run[-1][1]):
-            continue
-        for part in (run[k:k + 200] for k in range(0, len(run), 200)):
-            if texts := _texts(text, part):
-                spans += [(kind, part[i][0], part[j][1]) for i, j, kind in model.decode(texts)]
-    return [s for s in spans if not at_plain(s[1], s[2])]
+    at_plain = _touching([s[1:] for s in plain])
+    return [s for run in _islands(text) for s in model.decode(text, run) if not at_plain(s[1], s[2])]
 
 
 def find_spans(docs: DataFrame, model: SpanModel) -> DataFrame:

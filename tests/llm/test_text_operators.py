@@ -176,6 +176,23 @@ def test_phone_with_brackets_before_an_address(spark):
     assert personal_data.added_spans(text, plain, personal_data.train(docs)) == [("phone", 0, 17)]
 
 
+def test_personal_data_in_other_spellings(spark):
+    """Addresses and numbers are made up."""
+    pick = random.Random(6)
+
+    def card(size):
+        digits = "4" + "".join(pick.choices("0123456789", k=size - 2))
+        return next(digits + d for d in "0123456789" if personal_data._luhn(digits + d))
+
+    docs = _docs(spark, [t for i in range(20) for t in (f"call +1 (555) 010-{i:04} now", f"host 192.0.2.{i} up", f"pay {card(16 - i % 2)} now")])
+    model = personal_data.train(docs)
+    found = lambda text: [text[a:b] for _, a, b in personal_data.added_spans(text, personal_data.plain_spans(text), model)]
+    assert found("call (555) 010-0199 today") == ["(555) 010-0199"]
+    assert found("on 2023-05-17 10 of 1234567890 came") == []
+    cards = [f"{c[:4]} {c[4:10]} {c[10:]}" for c in (card(15) for _ in range(200))]
+    assert found(" ".join(cards)) == cards
+
+
 def test_best_edges_equal_brute_force():
     from itertools import combinations
     lengths, counts = np.array([1, 3, 4, 9, 10, 20.0]), np.array([5, 1, 7, 2, 3, 1.0])
