@@ -285,8 +285,22 @@ def find_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
             .mapInArrow(find, f"doc_id long, plain {spans}, added {spans}"))
 
 
+def _merged(spans: list[Span]) -> list[Span]:
+    """Overlapping spans joined to one, of the longer one's kind, by place."""
+    out: list[Span] = []
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if out and start < out[-1][2]:
+            before, first, last = out.pop()
+            kind, start, end = before if last - first >= end - start else kind, first, max(last, end)
+        out.append((kind, start, end))
+    return out
+
+
 def masked(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """``docs`` with each found span of ``text`` replaced by its kind in angle brackets, all columns kept."""
+    """``docs`` with each found span of ``text`` replaced by its kind in angle brackets, all columns kept.
+
+    Spans that overlap are replaced as one.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def mask(batches):
@@ -296,7 +310,7 @@ def masked(docs: DataFrame, model: SpanModel) -> DataFrame:
                 if text is not None:
                     text = text.decode()
                     plain = plain_spans(text)
-                    for kind, start, end in sorted(plain + added_spans(text, plain, shared.value), key=lambda s: -s[1]):
+                    for kind, start, end in reversed(_merged(plain + added_spans(text, plain, shared.value))):
                         text = f"{text[:start]}<{kind}>{text[end:]}"
                 out.append(text)
             at = batch.schema.get_field_index("text")

@@ -193,6 +193,13 @@ def test_personal_data_in_other_spellings(spark):
     assert found(" ".join(cards)) == cards
 
 
+def test_overlapping_findings_are_masked_as_one(spark):
+    """Addresses and numbers are made up."""
+    docs = _docs(spark, ["+4539578763621 hello", "a.4539578763621486@example.com hello"])
+    masked = personal_data.masked(docs, personal_data.SpanModel([])).orderBy("doc_id").collect()
+    assert [r.text for r in masked] == ["<phone> hello", "<email> hello"]
+
+
 def test_best_edges_equal_brute_force():
     from itertools import combinations
     lengths, counts = np.array([1, 3, 4, 9, 10, 20.0]), np.array([5, 1, 7, 2, 3, 1.0])
