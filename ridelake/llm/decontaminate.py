@@ -73,8 +73,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``;
     other columns are ignored. Returns one row per document and item that occurs in it:
     ``doc_id``, ``item_id``, ``similarity`` of the most similar window, its first word
-    ``start`` (from 0; the first of several alike) and ``n_words``. Case and white space
-    do not count. Null texts, and items of fewer than five words, match nothing. Repeated
+    ``start`` (from 0; the first of several alike) and ``n_words``. An item whose first words
+    are missing at the beginning of a text is compared with what is left of its window. Case
+    and white space do not count. Null texts, and items of fewer than five words, match nothing. Repeated
     rows of either table give one row, and an empty table on either side an empty result.
     """
     items = saved(benchmark.select("item_id", _shingles("text").alias("item"))
@@ -86,14 +87,14 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
 
     texts = docs.select("doc_id", "text").where("text is not null")
     found = (texts.select("doc_id", F.posexplode(_shingles("text")).alias("pos", "shingle")).join(places, "shingle")
-             .select("doc_id", (F.col("pos") - F.col("at")).alias("start"), "size").where("start >= 0").distinct())
+             .select("doc_id", (F.col("pos") - F.col("at")).alias("start"), "size").distinct())
     wanted = saved(found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("places")), "leak-places")
 
     windows = (texts.join(wanted, "doc_id")
                .select("doc_id", "places", _shingles("text").alias("all"))
                .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(
                    p["start"].alias("start"), p["size"].alias("size"),
-                   F.slice("all", p["start"] + 1, p["size"]).alias("window")))).alias("w"))
+                   F.slice("all", F.greatest(p["start"], F.lit(0)) + 1, p["size"] + F.least(p["start"], F.lit(0))).alias("window")))).alias("w"))
                .select("doc_id", "w.*").withColumn("print", _simhash("window")))
     windows = saved(windows, "leak-windows")
     known = saved(items.withColumn("size", F.size("item")).withColumn("item_print", _simhash("item")), "item-prints")
@@ -106,7 +107,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
                .withColumn("common", _common("item", "window"))
                .withColumn("similarity", F.col("common") / (F.size("item") + F.size("window") - F.col("common")))
                .where(F.col("similarity") >= similarity))
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("back"), "size"))
+    best = F.max(F.struct("similarity", (-F.greatest("start", F.lit(0))).alias("back"),
+                          (F.col("size") + F.least("start", F.lit(0))).alias("size")))
     return (checked.groupBy("doc_id", "item_id").agg(best.alias("best"))
             .select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("start"),
                     (F.col("best.size") + WORDS - 1).alias("n_words")))

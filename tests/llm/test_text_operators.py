@@ -75,6 +75,14 @@ def test_leaked_items(spark):
     assert found == {(3, 7): (1.0, 40, 60), (4, 7): (round(51 / 61, 3), 0, 60)}
 
 
+def test_item_without_its_first_word_at_the_beginning(spark):
+    item = [f"q{i}" for i in range(24)]
+    docs = _docs(spark, [" ".join(item[1:] + [f"n{i}" for i in range(40)]), " ".join(item[1:])])
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = sorted((r.doc_id, r.similarity, r.start, r.n_words) for r in decontaminate.leaked_items(docs, bench).collect())
+    assert found == [(0, 0.95, 0, 23), (1, 0.95, 0, 23)]
+
+
 def test_top_k_with_ties_and_odd_vectors(spark):
     pick = random.Random(1)
     rows = [(i, [pick.randrange(-3, 4) for _ in range(4)]) for i in range(300)] + [(400, None), (401, [10**12] * 4), (402, [1, 2])]
