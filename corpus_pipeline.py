@@ -19,8 +19,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.harmless(docs, toxicity.train(docs, labels))
 
 
+def _without_equal_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row once. Only rows whose ids occur repeatedly are compared as a whole."""
+    repeated = saved(docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("again")), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    same = docs.doc_id.eqNullSafe(repeated.again)
+    return saved(docs.join(repeated, same, "left_anti").union(docs.join(repeated, same, "left_semi").distinct()), "single-rows")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies the document with the least id."""
+    """Of each group of near copies the document with the least id, once if its row is repeated."""
+    docs = _without_equal_rows(docs)
     groups = ngram_join.near_duplicates(docs, size=5, percent=80)
     return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti")
 

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ridelake.llm import (chat_format, decontaminate, language_id, length_buckets, ngram_join, personal_data,
                           repeated_passages, top_k_search, toxicity, url_filter)
 
@@ -83,6 +84,13 @@ def test_item_without_its_first_word_at_the_beginning(spark):
     assert found == [(0, 0.95, 0, 23), (1, 0.95, 0, 23)]
 
 
+def test_repeated_rows_are_kept_once(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, text), (1, text), (2, text), (3, "another text of its own"), (3, "another text of its own"), (4, "one more"), (None, "x"), (None, "x")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 3, 4]
+
+
 def test_top_k_with_ties_and_odd_vectors(spark):
     pick = random.Random(1)
     rows = [(i, [pick.randrange(-3, 4) for _ in range(4)]) for i in range(300)] + [(400, None), (401, [10**12] * 4), (402, [1, 2])]
