@@ -1,4 +1,4 @@
-"""Severity of toxic texts by cumulative-link ordinal regression on sparse word features.
+"""Severity of toxic texts by cumulative-link ordinal regression on sparse text features.
 
 Grades are ordered: 0 is harmless, higher ones are worse. The chance that a text is worse
 than grade ``k`` is ``sigmoid(x . w - t[k])``: all thresholds ``t`` share the weights ``w``.
@@ -7,15 +7,19 @@ The expected severity is the sum of these chances.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import Places, mix, slices
+from .words import Places, scan, slices
 
-HEADS = (5, 7, 8)
-"""A word's features are its first so many bytes; longer words share stems this way."""
+GRAMS = (5, 6, 8)
+"""Besides whole words, all runs of so many bytes are features. They find stems within compounds
+and in texts without spaces: six bytes are two Chinese or Thai characters or three Cyrillic letters."""
 
 PER_SIDE = 3000
 """Most harmless and most other labelled texts that are used for training."""
@@ -31,10 +35,32 @@ PULL = 3e-5
 """Pull of the weights to zero."""
 
 
-def _features(texts: list[bytes | None]) -> tuple[list[np.ndarray], np.ndarray]:
-    """Feature hashes of all words, one array per length of head, and each text's first word."""
-    at = Places(texts, lower=True)
-    return [mix(at.heads(n) ^ np.uint64(n)) for n in HEADS], at.first
+_PLAIN = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
+_SLOT = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _features(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Features of each sort as numbers, with the place of each text's first one; 0 is none.
+
+    Case and ASCII punctuation do not count.
+    """
+    texts = [(t or b"").translate(_PLAIN) for t in texts]
+    yield scan(texts)
+    at = Places(texts)
+    for size in GRAMS:
+        grams = at.grams(size)
+        for k in range(size - 1):  # these would reach into the next text
+            grams[np.maximum(at.begins[1:] - 1 - k, 0)] = 0
+        yield grams, at.begins
+
+
+def _sets(texts: list[bytes], sort: int) -> Iterator[np.ndarray]:
+    """Per text its distinct features of one sort."""
+    for begin in range(0, len(texts), 100):
+        found, first = next(islice(_features(texts[begin:begin + 100]), sort, None))
+        for a, b in zip(first, first[1:]):
+            own = np.unique(found[a:b])
+            yield own[own != 0]
 
 
 class SeverityModel:
@@ -44,30 +70,51 @@ class SeverityModel:
     holds more of the telling features is given grade 2.
     """
 
-    def __init__(self, texts: list[bytes], grades: list[int], steps: int = 400):
-        sets = []
-        for begin in range(0, len(texts), 100):
-            found, first = _features(texts[begin:begin + 100])
-            sets += [np.unique(np.concatenate([f[a:b] for f in found])) for a, b in zip(first, first[1:])]
+    def __init__(self, texts: list[bytes], grades: list[int], steps: int = 1500):
         grades = np.array(grades, dtype=int)
         self.known, self.weights = np.empty(0, np.uint64), np.empty(0)
         self.cuts = np.full(max(1, int(grades.max(initial=0))), np.inf)
-        bad = [s for s, g in zip(sets, grades) if g > 0]
-        fine = [s for s, g in zip(sets, grades) if g == 0]
+        bad = [t for t, g in zip(texts, grades) if g > 0]
+        fine = [t for t, g in zip(texts, grades) if g == 0]
         if not bad or not fine:
             return
-        self.known, often = np.unique(np.concatenate(bad), return_counts=True)
-        place = np.searchsorted(self.known, all_fine := np.concatenate(fine))
-        place[place == len(self.known)] = 0
-        also = np.bincount(place[self.known[place] == all_fine], minlength=len(self.known))
-        telling = (often >= max(SUPPORT, SHARE * len(bad))) & (often / len(bad) >= RATIO * (also + 0.5) / (len(fine) + 1))
-        self.known = self.known[telling]
-        held = [np.flatnonzero(np.isin(self.known, s, assume_unique=True)) for s in sets]
+        self.known = np.unique(np.concatenate([self._telling(bad, fine, sort) for sort in range(1 + len(GRAMS))]))
+        self.slots = np.zeros(1 << 20, dtype=bool)
+        self.slots[self.known * _SLOT >> np.uint64(44)] = True
+        text, feature = [], []
+        for begin in range(0, len(texts), 100):
+            where, which = self._held(texts[begin:begin + 100])
+            text.append(where + begin)
+            feature.append(which)
+        text, feature = np.concatenate(text), np.concatenate(feature)
         if grades.max() == 1:
-            often = np.array([len(h) for h in held])
+            often = np.bincount(text, minlength=len(texts))
             grades = grades + ((grades == 1) & (often > np.median(often[grades == 1])))
             self.cuts = np.full(2, np.inf)
-        self._fit(np.repeat(np.arange(len(held)), [len(h) for h in held]), np.concatenate(held), grades, steps)
+        self._fit(text, feature, grades, steps)
+
+    @staticmethod
+    def _telling(bad: list[bytes], fine: list[bytes], sort: int) -> np.ndarray:
+        """Features of one sort that are much more frequent in the texts above grade 0."""
+        found, often = np.unique(np.concatenate(list(_sets(bad, sort))), return_counts=True)
+        found, often = found[often >= max(SUPPORT, SHARE * len(bad))], often[often >= max(SUPPORT, SHARE * len(bad))]
+        also = np.zeros(len(found), dtype=int)
+        if len(found):
+            for own in _sets(fine, sort):
+                place = np.minimum(np.searchsorted(found, own), len(found) - 1)
+                also[place[found[place] == own]] += 1
+        return found[often / len(bad) >= RATIO * (also + 0.5) / (len(fine) + 1)]
+
+    def _held(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a text and a known feature in it, as numbers. Most others are told by their empty slot."""
+        pairs = [np.empty(0, dtype=np.int64)]
+        for found, first in _features(texts) if len(self.known) else ():
+            hits = np.flatnonzero(self.slots[found * _SLOT >> np.uint64(44)])
+            place = np.minimum(np.searchsorted(self.known, found[hits]), len(self.known) - 1)
+            same = self.known[place] == found[hits]
+            text = np.searchsorted(first, hits[same], side="right") - 1
+            pairs.append(text * len(self.known) + place[same])
+        return np.divmod(np.unique(np.concatenate(pairs)), max(1, len(self.known)))
 
     def _fit(self, text: np.ndarray, feature: np.ndarray, y: np.ndarray, steps: int) -> None:
         """Learn from texts of grades ``y``; the pairs of ``text`` and ``feature`` say which holds what.
@@ -95,16 +142,8 @@ class SeverityModel:
 
     def chances(self, texts: list[bytes | None]) -> np.ndarray:
         """Per text the chances to be worse than grade 0, 1 and so on."""
-        found, first = _features(texts)
-        scores = np.zeros(len(texts))
-        if len(self.known):
-            for f in found:
-                place = np.searchsorted(self.known, f)
-                place[place == len(self.known)] = 0
-                hits = np.flatnonzero(self.known[place] == f)
-                text = np.searchsorted(first, hits, side="right") - 1
-                once = np.unique(np.stack([text, place[hits]]), axis=1)
-                scores += np.bincount(once[0], self.weights[once[1]], minlength=len(texts))
+        text, feature = self._held(texts)
+        scores = np.bincount(text, self.weights[feature], minlength=len(texts))
         return 1 / (1 + np.exp(np.minimum(self.cuts - scores[:, None], 500)))
 
 

@@ -168,6 +168,19 @@ def test_severity_on_held_out_texts(spark):
     assert toxicity.SeverityModel([], []).chances([b"x"])[0, 0] < 1e-100
 
 
+def test_severity_reads_whole_words_and_texts_without_spaces():
+    """``zorgblik`` and the two rare Chinese characters stand for insults; all texts are made up."""
+    pick = random.Random(9)
+    words, signs = [f"w{i}" for i in range(300)], [chr(0x4E00 + i) for i in range(300)]
+    latin = lambda *more: " ".join(pick.sample(words, 20) + list(more)).encode()
+    chinese = lambda more="": ("".join(pick.sample(signs, 20)) + more + "".join(pick.sample(signs, 20))).encode()
+    texts = [latin() for _ in range(60)] + [chinese() for _ in range(60)] + [latin("zorgblik") for _ in range(40)] + [chinese("龘靐") for _ in range(40)]
+    model = toxicity.SeverityModel(texts, [0] * 120 + [1] * 80)
+    toxic = lambda *texts: (model.chances(list(texts))[:, 0] > 0.5).tolist()
+    assert toxic(latin('"zorgblik"'), latin("half-zorgblik"), latin("superlongzorgblik"), chinese("龘靐")) == [True] * 4
+    assert toxic(latin(), chinese(), None, b"zorg", b"blik") == [False] * 5
+
+
 def test_personal_data(spark):
     """Addresses and numbers are made up."""
     card, phone = "4539578763621486", "+1 (555) 010-0199"
