@@ -25,8 +25,10 @@ PER_SIDE = 3000
 """Most harmless and most other labelled texts that are used for training."""
 
 SUPPORT = 4
-SHARE = 0.01
-"""Number and share of the labelled texts above grade 0 in which a feature must occur."""
+"""Labelled texts above grade 0 in which a feature must occur."""
+
+LEVEL = 1e-3
+"""Chance, at most, that a feature without meaning is as unevenly spread over the labelled texts."""
 
 RATIO = 8.0
 """How much more often than in harmless texts."""
@@ -63,6 +65,13 @@ def _sets(texts: list[bytes], sort: int) -> Iterator[np.ndarray]:
             yield own[own != 0]
 
 
+def _by_chance(often: np.ndarray, also: np.ndarray, share: float) -> np.ndarray:
+    """Upper bound of the chance that ``often`` or more of ``often + also`` texts are from a ``share`` of all."""
+    part = often / (often + also)
+    apart = often * np.log(part / share) + also * np.log(np.maximum(1 - part, 1e-300) / (1 - share))
+    return np.where(part > share, np.exp(-np.maximum(apart, 0)), 1.0)
+
+
 class SeverityModel:
     """``known`` features with their ``weights``, and ``cuts``, one threshold between two grades.
 
@@ -95,15 +104,16 @@ class SeverityModel:
 
     @staticmethod
     def _telling(bad: list[bytes], fine: list[bytes], sort: int) -> np.ndarray:
-        """Features of one sort that are much more frequent in the texts above grade 0."""
+        """Features of one sort that are much more frequent in the texts above grade 0, and not by chance."""
         found, often = np.unique(np.concatenate(list(_sets(bad, sort))), return_counts=True)
-        found, often = found[often >= max(SUPPORT, SHARE * len(bad))], often[often >= max(SUPPORT, SHARE * len(bad))]
+        found, often = found[often >= SUPPORT], often[often >= SUPPORT]
         also = np.zeros(len(found), dtype=int)
         if len(found):
             for own in _sets(fine, sort):
                 place = np.minimum(np.searchsorted(found, own), len(found) - 1)
                 also[place[found[place] == own]] += 1
-        return found[often / len(bad) >= RATIO * (also + 0.5) / (len(fine) + 1)]
+        return found[(often / len(bad) >= RATIO * (also + 0.5) / (len(fine) + 1))
+                     & (_by_chance(often, also, len(bad) / (len(bad) + len(fine))) <= LEVEL)]
 
     def _held(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a text and a known feature in it, as numbers. Most others are told by their empty slot."""

@@ -181,6 +181,16 @@ def test_severity_reads_whole_words_and_texts_without_spaces():
     assert toxic(latin(), chinese(), None, b"zorg", b"blik") == [False] * 5
 
 
+def test_severity_keeps_rare_insults():
+    """``zorgblik`` stands for an insult in 12 of 1500 toxic texts, the others hold ``wretch``."""
+    pick = random.Random(10)
+    words = [f"w{i}" for i in range(300)]
+    text = lambda *more: " ".join(pick.sample(words, 10) + list(more)).encode()
+    texts = [text() for _ in range(1500)] + [text("zorgblik" if i < 12 else "wretch") for i in range(1500)]
+    model = toxicity.SeverityModel(texts, [0] * 1500 + [1] * 1500)
+    assert (model.chances([text("zorgblik"), text("wretch"), text()])[:, 0] > 0.5).tolist() == [True, True, False]
+
+
 def test_personal_data(spark):
     """Addresses and numbers are made up."""
     card, phone = "4539578763621486", "+1 (555) 010-0199"
