@@ -33,6 +33,9 @@ FAN = 16
 SPARE = 1e-12
 """Share of the whole variance below which a component holds nothing but rounding errors."""
 
+ROOT = 1e-13
+"""Relative error at which a root of the secular equation is good enough; the last pass mends the rest."""
+
 _EPS = np.finfo(float).eps
 _PART = "width int, part int, whole binary, real binary"
 
@@ -43,40 +46,45 @@ def _roots(d: np.ndarray, z: np.ndarray) -> np.ndarray:
     Root ``j`` lies between ``d[j]`` and the next one. It is searched as the distance to the
     nearer of the two, by steps that fit a rational function to both sides of the sum.
     """
-    n, weight = len(d), z * z
+    n, weight, one = len(d), z * z, np.ones(len(d))
     following = np.append(d[1:], d[-1] + weight.sum())
+    other = np.append(weight[1:], 0.0)
     gap = following - d
-    at = np.arange(n)
-    lower = at[None, :] <= at[:, None]
-    middle = 1 + (weight / (d - (d + gap / 2)[:, None])).sum(axis=1)
-    right = (middle < 0) & (at < n - 1)
+    lower = np.tri(n)
+    terms = weight / (d - (d + gap / 2)[:, None])
+    middle = 1 + terms @ one
+    right = middle < 0
+    right[-1] = False
     origin = np.where(right, following, d)
     poles = d - origin[:, None]
     near, far = d - origin, following - origin
     low, high = np.where(middle < 0, near + gap / 2, near), np.where(middle < 0, far, near + gap / 2)
-    x = near + gap / 2
+
+    def solved(c, p, q):
+        """The root of ``c x^2 - p x + q`` between the two poles."""
+        with np.errstate(all="ignore"):
+            root = np.sqrt(np.maximum(p * p - 4 * q * c, 0))
+            return np.where(p <= 0, (p - root) / (2 * c), 2 * q / (p + root))
+
+    rest = middle + 2 * (weight - other) / gap  # all but the two nearest terms, taken as constant at first
+    x = solved(rest, rest * (near + far) + weight + other, rest * near * far + weight * far + other * near)
+    x = np.where((x > low) & (x < high), x, (low + high) / 2)
+    left = np.arange(n)  # the roots that are not good enough yet
     for _ in range(60):
-        apart = poles - x[:, None]
-        apart[apart == 0] = np.finfo(float).tiny
+        at = x[left]
+        apart = poles[left] - at[:, None]
         terms = weight / apart
-        value = 1 + terms.sum(axis=1)
-        if (np.abs(value) <= 4 * n * _EPS * (1 + np.abs(terms).sum(axis=1))).all():
+        value = 1 + terms @ one
+        still = np.abs(value) > ROOT * (1 + np.abs(terms) @ one)
+        if not still.any():
             break
-        low, high = np.where(value < 0, x, low), np.where(value < 0, high, x)
-        slopes = terms / apart
-        slope = slopes.sum(axis=1)
-        below = np.where(lower, slopes, 0).sum(axis=1)
-        a, b = near - x, far - x
-        c = value - a * below - b * (slope - below)
-        p, q = (a + b) * value - a * b * slope, a * b * value
-        with np.errstate(all="ignore"):
-            root = np.sqrt(np.maximum(p * p - 4 * q * c, 0))
-            step = np.where(p <= 0, (p - root) / (2 * c), 2 * q / (p + root))
-        moved = x + step
-        x = np.where((moved > low) & (moved < high), moved, (low + high) / 2)
-    apart = poles - x[:, None]
-    apart[apart == 0] = np.finfo(float).tiny
-    return apart.T
+        left, at, value, slopes = left[still], at[still], value[still], terms[still] / apart[still]
+        low[left], high[left] = np.where(value < 0, at, low[left]), np.where(value < 0, high[left], at)
+        slope, below = slopes @ one, (slopes * lower[left]) @ one
+        a, b = near[left] - at, far[left] - at
+        moved = at + solved(value - a * below - b * (slope - below), (a + b) * value - a * b * slope, a * b * value)
+        x[left] = np.where((moved > low[left]) & (moved < high[left]), moved, (low[left] + high[left]) / 2)
+    return (poles - x[:, None]).T
 
 
 class Spectrum:
