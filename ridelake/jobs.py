@@ -349,13 +349,9 @@ def approx_top_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, data_dir: str, job: str, model) -> DataFrame:
-    """Fit on persisted bookings, write the scores and return them read back."""
+    """Fit on written bookings, write the scores and return them read back."""
     wh = _wh(spark, data_dir, job)
-    bookings = _bookings(spark, data_dir).persist()
-    try:
-        return wh.store.replace("scores", model(bookings))
-    finally:
-        bookings.unpersist()
+    return wh.store.replace("scores", model(wh.store.replace("model_bookings", _bookings(spark, data_dir))))
 
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

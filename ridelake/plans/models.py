@@ -9,7 +9,7 @@
 Both train only on bookings dated before a cut-off and score those on or after
 it. Training and scoring are distributed MLlib stages; nothing is collected.
 The fitting passes read the training rows several times, so callers should hand
-in persisted bookings (see :func:`ridelake.jobs.cancellation_risk_model`).
+in written bookings (see :func:`ridelake.jobs.cancellation_risk_model`).
 """
 
 from __future__ import annotations

@@ -4,11 +4,11 @@
 * :func:`split_cast` separates good rows from a quarantine of (load, line, column, reason).
 * :func:`latest_bookings` keeps one row per booking id (latest date, a NULL date first).
 * :func:`rebuild_typed_table`, :func:`incremental_load`, :func:`upsert_load` and
-  :func:`resume_pending_loads` write the typed table as a new version, so a failed
-  write leaves the previous one readable.
+  :func:`resume_pending_loads` commit with the marker of one write, so a failed
+  write leaves the previous table readable.
 
-The merges shuffle on ``booking_id`` only: once for the latest-row window (cut
-down per partition before the shuffle) and once for the anti-join of the upsert.
+A merge writes only the bookings it touches, as a change set beside the table. It shuffles
+on ``booking_id`` once, for the latest-row window, cut down per partition before the shuffle.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from ..functions.casts import failed_sql, failure_items_sql, quote, value_sql
 from ..layout import FEED_COLUMNS, FEED_LAYOUT, LINEAGE_COLUMNS
 from ..operators.latest import booking_order, latest_per_key
-from ..operators.upsert import upsert
 from ..warehouse import TYPED, Warehouse
 
 QUARANTINE_COLUMNS = ["load_id", "line_no", "column", "reason"]
@@ -101,39 +100,43 @@ def rebuild(stage: DataFrame, layout=FEED_LAYOUT) -> tuple[DataFrame, DataFrame]
     return latest_bookings(good).select(*FEED_COLUMNS), bad
 
 
-def _write_quarantine(wh: Warehouse, bad: DataFrame, job: str) -> None:
-    wh.store.append(f"quarantine/{job}", bad.select(*QUARANTINE_COLUMNS))
+def parsed_rows(wh: Warehouse, stage: DataFrame, job: str) -> DataFrame:
+    """Good rows of ``stage``, cast and with lineage; the others' failing values go to ``quarantine/<job>``.
+
+    Rows are parsed once, into the ``parsed_rows`` table, which survives lost executors.
+    A repeated job replaces its quarantine table, so no value is listed twice.
+    """
+    casted = cast_stage(stage, wh.layout)
+    failing = F.when(F.col("_failed"), _failure_list(wh.layout)).alias("_failing")
+    parsed = wh.store.replace("parsed_rows", casted.select(*FEED_COLUMNS, *LINEAGE_COLUMNS, failing))
+    wh.store.replace(f"quarantine/{job}", parsed.where("_failing is not null")
+                     .select(*LINEAGE_COLUMNS, F.inline("_failing")).select(*QUARANTINE_COLUMNS))
+    return parsed.where("_failing is null").drop("_failing")
 
 
 def rebuild_typed_table(wh: Warehouse) -> DataFrame:
     """Replace the typed table with one built from scratch from all of staging."""
-    casted = cast_stage(wh.staging(), wh.layout).persist()
-    try:
-        _write_quarantine(wh, quarantine_rows(casted, wh.layout), "rebuild")
-        table = latest_bookings(good_rows(casted)).select(*FEED_COLUMNS)
-        return wh.store.replace(TYPED, table)
-    finally:
-        casted.unpersist()
+    good = parsed_rows(wh, wh.staging(), "rebuild")
+    return wh.store.replace(TYPED, latest_bookings(good).select(*FEED_COLUMNS))
 
 
 def _merge(wh: Warehouse, batch: DataFrame, loads: DataFrame) -> DataFrame:
-    """Upsert ``batch`` into the typed table and mark ``loads`` applied, both or neither."""
-    merged = upsert(wh.typed(), batch, "booking_id")
-    version = wh.store.new_version_path(TYPED)
+    """Upsert ``batch`` into the typed table and mark ``loads`` applied, both or neither.
+
+    Only the batch is written. Readers put its rows in place of the older ones, until
+    the merges are many enough for the table to be written out in full.
+    """
+    wh.fold_typed()
+    version = wh.store.new_version_path(TYPED, "change")
     wh.mark_loads("applied_at", loads, version)
-    return wh.store.replace(TYPED, merged, path=version)
+    wh.store.change(TYPED, batch.select(*FEED_COLUMNS), version)
+    return wh.typed()
 
 
 def incremental_load(wh: Warehouse) -> DataFrame:
     """Cast all staged rows, keep the latest per booking and upsert into the typed table."""
     stage = wh.staging()
-    casted = cast_stage(stage, wh.layout).persist()
-    try:
-        _write_quarantine(wh, quarantine_rows(casted, wh.layout), "incremental")
-        batch = latest_bookings(good_rows(casted)).select(*FEED_COLUMNS)
-        return _merge(wh, batch, stage.select("load_id"))
-    finally:
-        casted.unpersist()
+    return _merge(wh, latest_bookings(parsed_rows(wh, stage, "incremental")), stage.select("load_id"))
 
 
 def default_pending_load(wh: Warehouse) -> int:
@@ -150,10 +153,8 @@ def upsert_load(wh: Warehouse, load_id: int | None = None) -> DataFrame:
     """Upsert one load's bookings into the typed table."""
     load = default_pending_load(wh) if load_id is None else load_id
     rows = wh.staging().where(F.col("load_id") == F.lit(load))
-    casted = cast_stage(rows, wh.layout)
-    _write_quarantine(wh, quarantine_rows(casted, wh.layout), f"load_{load}")
-    batch = latest_bookings(good_rows(casted)).select(*FEED_COLUMNS)
-    return _merge(wh, batch, wh.spark.createDataFrame([(load,)], "load_id long"))
+    return _merge(wh, latest_bookings(parsed_rows(wh, rows, f"load_{load}")),
+                  wh.spark.createDataFrame([(load,)], "load_id long"))
 
 
 def pending_loads(wh: Warehouse) -> DataFrame:
@@ -168,19 +169,14 @@ def resume_pending_loads(wh: Warehouse) -> DataFrame:
     chosen row of the greatest pending load that has it, and each load adds its own
     NULL-key row. One window partitioned by booking id (and by load for NULL ids)
     ordered by load descending, then by the booking tie-break, yields exactly those
-    rows, so the table is rewritten once instead of once per load.
+    rows, so there is one merge instead of one per load.
     """
     pending = pending_loads(wh)
-    rows = wh.staging().join(pending, "load_id", "left_semi")
-    casted = cast_stage(rows, wh.layout).persist()
-    try:
-        _write_quarantine(wh, quarantine_rows(casted, wh.layout), "resume")
-        null_group = F.when(F.col("booking_id").isNull(), F.col("load_id"))
-        order = [F.col("load_id").desc(), *booking_order(FEED_COLUMNS)]
-        winners = latest_per_key(good_rows(casted), [F.col("booking_id"), null_group], order)
-        return _merge(wh, winners.select(*FEED_COLUMNS), pending)
-    finally:
-        casted.unpersist()
+    first = pending.agg(F.min("load_id")).first()[0]
+    good = parsed_rows(wh, wh.staging().join(pending, "load_id", "left_semi"), f"pending_from_{first}")
+    null_group = F.when(F.col("booking_id").isNull(), F.col("load_id"))
+    order = [F.col("load_id").desc(), *booking_order(FEED_COLUMNS)]
+    return _merge(wh, latest_per_key(good, [F.col("booking_id"), null_group], order), pending)
 
 
 class MalformedValue(ValueError):

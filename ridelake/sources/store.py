@@ -6,9 +6,11 @@ the whole job has committed; readers take the newest committed full version and
 every committed append after it. A write that fails part way therefore leaves the
 previous version readable, and a lost executor only retries its tasks.
 
-Layout: ``<root>/<table>/<seq>.<id>.full`` (a replacement) and ``<seq>.<id>.append``
-(rows added to the version before it). One writer per table is assumed. Superseded
-versions stay until :meth:`TableStore.vacuum` removes those this store wrote.
+Layout: ``<root>/<table>/<seq>.<id>.full`` (a replacement), ``<seq>.<id>.append``
+(rows added to the version before it) and ``<seq>.<id>.change`` (rows that replace
+those with the same key, see :meth:`TableStore.changes`). One writer per table is
+assumed. Superseded versions stay until :meth:`TableStore.vacuum` removes those this
+store wrote.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -38,7 +41,7 @@ class TableStore:
         for status in self._fs.listStatus(base):
             name = status.getPath().getName()
             seq, kind = name.partition(".")[0], name.rpartition(".")[2]
-            if not seq.isdigit() or kind not in ("full", "append"):
+            if not seq.isdigit() or kind not in ("full", "append", "change"):
                 continue
             path = f"{self.root}/{table}/{name}"
             if self._fs.exists(self._Path(f"{path}/_SUCCESS")):
@@ -53,11 +56,22 @@ class TableStore:
                 if s.getPath().getName().partition(".")[0].isdigit()]
         return max(seqs, default=0) + 1
 
-    def current_paths(self, table: str) -> list[str]:
+    def _since_full(self, table: str) -> list[tuple[int, str, str]]:
         versions = self._versions(table)
         fulls = [i for i, v in enumerate(versions) if v[1] == "full"]
-        start = fulls[-1] if fulls else 0
-        return [p for _, _, p in versions[start:]]
+        return versions[fulls[-1] if fulls else 0:]
+
+    def current_paths(self, table: str) -> list[str]:
+        """The newest full version and all appends after it."""
+        return [p for _, kind, p in self._since_full(table) if kind != "change"]
+
+    def change_paths(self, table: str) -> list[str]:
+        """The change sets written after the newest full version, oldest first."""
+        return [p for _, kind, p in self._since_full(table) if kind == "change"]
+
+    def size(self, paths: list[str]) -> int:
+        """Bytes of all files below ``paths``."""
+        return sum(self._fs.getContentSummary(self._Path(p)).getLength() for p in paths)
 
     def exists(self, table: str) -> bool:
         return bool(self._versions(table))
@@ -94,7 +108,7 @@ class TableStore:
         DataFrames read from a removed version stop working, so call this only once
         nothing reads the old versions any more.
         """
-        current = set(self.current_paths(table))
+        current = {p for _, _, p in self._since_full(table)}
         removed = 0
         for _, _, path in self._versions(table):
             if path not in current and path in self._made:
@@ -109,6 +123,22 @@ class TableStore:
         """Add rows to the table without touching the committed ones."""
         return self._write(table, df, "append", path=path)
 
+    def changes(self, table: str) -> DataFrame | None:
+        """All rows of the current change sets with ``_change``, higher in later sets; None without any.
+
+        A change set holds one row per changed key at most. The table's content is its
+        full version with these rows put in place of those with equal keys.
+        """
+        paths = self.change_paths(table)
+        if not paths:
+            return None
+        number = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]+)\.[0-9a-f]+\.change/[^/]*$", 1)
+        return self.spark.read.parquet(*paths).select("*", number.cast("long").alias("_change"))
+
+    def change(self, table: str, df: DataFrame, path: str | None = None) -> str:
+        """Write ``df`` as a change set; only these rows are written."""
+        return self._write(table, df, "change", path=path)
+
     def committed(self, path: str) -> bool:
         """Whether the version at ``path`` was written in full, removed since or not."""
         return self._fs.exists(self._Path(f"{path}/_SUCCESS"))

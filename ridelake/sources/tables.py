@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ..layout import FEED_LAYOUT, read_layout
 
 
+def path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(path(data_dir, name))
 
 
 def stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +66,11 @@ def layout(spark: SparkSession, data_dir: str):
     per application and table location; it is read again whenever the table's
     files change.
     """
-    path = f"{data_dir.rstrip('/')}/feed_columns.parquet"
-    signature = _files_signature(spark, path)
+    table = path(data_dir, "feed_columns")
+    signature = _files_signature(spark, table)
     if signature is None:
         return FEED_LAYOUT  # a data set without a layout table uses the built-in layout
-    key = (spark.sparkContext.applicationId, path, signature)
+    key = (spark.sparkContext.applicationId, table, signature)
     if key not in _LAYOUTS:
         _LAYOUTS[key] = read_layout(feed_columns(spark, data_dir))
     return _LAYOUTS[key]

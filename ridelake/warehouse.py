@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .layout import STAGE_COLUMNS
+from .operators.upsert import with_changes
 from .session import run_folder
 from .sources import tables
 from .sources.store import TableStore
@@ -22,6 +23,9 @@ STAGING = "stg_bookings"
 TYPED = "bookings"
 LOAD_LOG = "loads"
 
+FOLD = 0.1
+"""Share of the typed table that merges may add beside it before the next one writes it out in full."""
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
@@ -43,10 +47,20 @@ class Warehouse:
             return base.unionByName(self.spark.read.parquet(*paths).select(*STAGE_COLUMNS))
         return base
 
+    def _typed_paths(self) -> list[str]:
+        return self.store.current_paths(TYPED) or [tables.path(self.data_dir, "ride_current")]
+
     def typed(self) -> DataFrame:
-        if self.store.exists(TYPED):
-            return self.store.read(TYPED)
-        return tables.current(self.spark, self.data_dir)
+        """The typed booking table: its last full version with all later merges applied."""
+        base = self.spark.read.parquet(*self._typed_paths())
+        changes = self.store.changes(TYPED)
+        return base if changes is None else with_changes(base, changes, "booking_id")
+
+    def fold_typed(self, share: float = FOLD) -> None:
+        """Write the typed table out in full if its merges since the last time exceed ``share`` of it in bytes."""
+        changes = self.store.change_paths(TYPED)
+        if changes and self.store.size(changes) > share * self.store.size(self._typed_paths()):
+            self.store.replace(TYPED, self.typed())
 
     def load_log(self) -> DataFrame:
         """The load log; marks count once the table version that they belong to is committed."""

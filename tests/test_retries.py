@@ -17,7 +17,8 @@ class Stopped(RuntimeError):
 
 
 def _warehouse(spark):
-    rows = stage_rows(EDGE) + stage_rows(EDGE[:3] + EDGE[5:], load_id=2)
+    bad = dict(booking_id="B7", booking_date="2024-02-30")
+    rows = stage_rows([*EDGE, bad]) + stage_rows([*EDGE[:3], *EDGE[5:], bad], load_id=2)
     loads = [(i, f"load/{i}", NOON, "fetched", NOON, None) for i in (1, 2)]
     return Warehouse(spark, write_dataset(spark, rows, current_rows=[], loads=loads))
 
@@ -30,23 +31,25 @@ def _rows(df):
 def test_merge_stopped_at_a_write(spark, monkeypatch, table, after):
     clean = _rows(typed.resume_pending_loads(_warehouse(spark)))
     wh = _warehouse(spark)
-    write = wh.store.replace
+    write = wh.store._write
 
     def stop(name, *args, **kwargs):
         if name == table and not after:
             raise Stopped
-        write(name, *args, **kwargs)
+        path = write(name, *args, **kwargs)
         if name == table:
             raise Stopped
-        return wh.store.read(name)
+        return path
 
     with monkeypatch.context() as patch:
-        patch.setattr(wh.store, "replace", stop)
+        patch.setattr(wh.store, "_write", stop)
         with pytest.raises(Stopped):
             typed.resume_pending_loads(wh)
     typed.resume_pending_loads(wh)
     assert _rows(wh.typed()) == clean
     assert wh.load_log().where("applied_at is null").count() == 0
+    clean_bad = _rows(wh.spark.read.parquet(*wh.store.current_paths("quarantine/pending_from_1")))
+    assert len(clean_bad) == len(set(clean_bad)) == 2  # the repeated merge lists no bad value twice
 
 
 @pytest.mark.parametrize("written", [0, 1, 2, 3, 4])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ridelake import jobs
 from ridelake.layout import FEED_COLUMNS
+from ridelake.operators.upsert import upsert
 from ridelake.plans import typed
 from ridelake.warehouse import Warehouse
 
@@ -45,7 +46,7 @@ def test_upsert_replaces_inserts_and_is_idempotent(spark):
     assert "B9" in rows and "B2" in rows
     assert wh.load_log().first()["applied_at"] is not None
     assert once.where(F.col("booking_id").isNull()).count() == 2  # NULL keys never match
-    twice = typed.upsert(wh.typed(), typed.rebuild(wh.staging())[0], "booking_id")
+    twice = upsert(wh.typed(), typed.rebuild(wh.staging())[0], "booking_id")
     key = [c for c in FEED_COLUMNS]
     nonnull_once = once.where(F.col("booking_id").isNotNull()).select(*key)
     nonnull_twice = twice.where(F.col("booking_id").isNotNull()).select(*key)
