@@ -62,11 +62,18 @@ def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir, "strict_csv_scan")
-    rows, failed = landing.strict_scan(wh.store.replace("landed_records", parsed_records(wh.lines())))
+    rows, failed = landing.strict_scan(wh.store.replace("landed_records", parsed_records(wh.lines())),
+                                       landing.report_unfinished(wh, wh.lines()))
     wh.store.replace("failed_files", failed)
     return rows
 
 
+def unfinished_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files that break off inside a quoted field, with the line where the damage starts."""
+    wh = _wh(spark, data_dir, "unfinished_file_report")
+    return landing.report_unfinished(wh, wh.lines())
+
+
 def ragged_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir, "ragged_record_quarantine")
     return wh.store.replace("quarantine_ragged", landing.ragged_records(wh.lines()))

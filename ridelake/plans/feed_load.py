@@ -23,7 +23,8 @@ def land_and_stage(wh: Warehouse, folder: str) -> int:
     snapshot's order, with gaps between its files.
     """
     def fetch() -> DataFrame:
-        lines = landing.finished_files(wh, file_lines(wh.spark, folder))
+        lines = file_lines(wh.spark, folder)
+        lines = lines.join(landing.set_aside_unfinished(wh, lines), "file_name", "left_anti")
         no_load = F.lit(None).cast("long").alias("load_id")
         return landing.whole_records(wh, landing.parsed_records(lines).select("*", no_load)).select(*FEED_COLUMNS)
 

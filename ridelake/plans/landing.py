@@ -27,7 +27,7 @@ from ..functions.casts import any_failure
 from ..functions.text import missing_to_null
 from ..layout import CSV_HEADERS, FEED_COLUMNS, FEED_LAYOUT, FEED_TEXT_SCHEMA
 from ..sources.csv_files import file_lines
-from ..sources.csv_text import header_names, parsed_records, records, unfinished_files
+from ..sources.csv_text import file_ends, header_names, parsed_records, records, unfinished_files
 from ..sources.store import TableStore
 from ..warehouse import STAGING, Warehouse
 
@@ -139,13 +139,15 @@ def _bind(recs: DataFrame) -> list:
     return [F.try_element_at("fields", F.lit(i + 1)).alias(c) for i, c in enumerate(FEED_COLUMNS)]
 
 
-def strict_scan(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def strict_scan(recs: DataFrame, ends: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows of files whose records all have 21 fields, failed files with their first bad line).
 
-    ``recs`` are parsed records, best read back from storage as they are used twice.
+    ``recs`` are parsed records, best read back from storage as they are used twice. ``ends``
+    tells which files break off inside a quoted field; their last record counts as bad.
     """
     recs = recs.where(F.col("record_index") > 1)
-    bad = recs.where(F.col("field_count") != WIDTH)
+    bad = recs.where(F.col("field_count") != WIDTH).select("file_name", "start_line").union(
+        ends.where("not complete").select("file_name", "unfinished_line"))
     failed = bad.groupBy("file_name").agg(F.min("start_line").alias("first_bad_line"),
                                           F.count(F.lit(1)).alias("bad_records"))
     good = recs.join(failed.select("file_name"), "file_name", "left_anti")
@@ -154,7 +156,10 @@ def strict_scan(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def quality_gate(lines: DataFrame, layout=FEED_LAYOUT) -> DataFrame:
-    """Per file: header verdict, ragged records and records with a failing cast."""
+    """Per file: header verdict, ragged records and records with a failing cast.
+
+    A record that breaks off at the end of its file counts as ragged.
+    """
     recs = parsed_records(lines).where(F.col("record_index") > 1)
     bound = recs.select("file_name", "field_count", *[missing_to_null(F.try_element_at("fields", F.lit(i + 1))).alias(c)
                                                       for i, c in enumerate(FEED_COLUMNS)])
@@ -163,8 +168,10 @@ def quality_gate(lines: DataFrame, layout=FEED_LAYOUT) -> DataFrame:
         F.count_if(is_ragged).cast("long").alias("ragged_records"),
         F.count_if(~is_ragged & any_failure(layout)).cast("long").alias("cast_failures"))
     heads = header_check(lines, layout).select("file_name", F.col("matches").alias("header_ok"))
-    out = heads.join(per_file, "file_name", "left").select(
-        "file_name", "header_ok", F.coalesce("ragged_records", F.lit(0)).alias("ragged_records"),
+    broken = unfinished_files(lines).withColumn("broken", F.lit(1))
+    out = heads.join(per_file, "file_name", "left").join(broken, "file_name", "left").select(
+        "file_name", "header_ok",
+        (F.coalesce("ragged_records", F.lit(0)) + F.coalesce("broken", F.lit(0))).alias("ragged_records"),
         F.coalesce("cast_failures", F.lit(0)).alias("cast_failures"))
     return out.withColumn("passed", F.col("header_ok") & (F.col("ragged_records") == 0)
                           & (F.col("cast_failures") == 0))
@@ -200,11 +207,10 @@ def whole_records(wh: Warehouse, recs: DataFrame) -> DataFrame:
         *_bind(recs), "load_id", F.col("record_index").cast("long").alias("line_no"))
 
 
-def finished_files(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """Lines of the files that do not end inside a quoted field; the others are listed in
-    ``quarantine/unfinished``."""
+def set_aside_unfinished(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Add the files that break off inside a quoted field to ``quarantine/unfinished`` and return their names."""
     path = wh.store.append("quarantine/unfinished", unfinished_files(lines))
-    return lines.join(wh.spark.read.schema("file_name string").parquet(path), "file_name", "left_anti")
+    return wh.spark.read.schema("file_name string").parquet(path)
 
 
 def stage_csv_files(wh: Warehouse, folder: str) -> DataFrame:
@@ -213,7 +219,12 @@ def stage_csv_files(wh: Warehouse, folder: str) -> DataFrame:
     A file belongs to the load whose landing path begins its path below ``folder``. Files of
     no load or of a staged load are skipped, so a repeated run stages nothing twice.
     """
-    return stage_landed_files(wh, lines=finished_files(wh, file_lines(wh.spark, folder)))
+    return stage_landed_files(wh, lines=file_lines(wh.spark, folder))
+
+
+def report_unfinished(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Write how each file ends to the ``file_ends`` table and return it read back."""
+    return wh.store.replace("file_ends", file_ends(lines))
 
 
 def stage_landed_files(wh: Warehouse, exclude_files: DataFrame | None = None,
@@ -221,13 +232,17 @@ def stage_landed_files(wh: Warehouse, exclude_files: DataFrame | None = None,
     """Append the 21-field records of unstaged loads to staging; return the appended rows.
 
     Records of another width go to the ``quarantine/ragged`` table with file and
-    line. The load log gets ``staged_at`` for each staged load.
+    line. Files that break off inside a quoted field, as a cut-off download does, stay
+    landed and are listed in ``quarantine/unfinished``. The load log gets ``staged_at`` for
+    each load with a staged file.
     """
     pending = wh.open_loads().where(F.col("staged_at").isNull())
     lines = wh.lines() if lines is None else lines
     owners = file_loads(lines, pending)
     if exclude_files is not None:
         owners = owners.join(exclude_files.select("file_name"), "file_name", "left_anti")
+    broken = set_aside_unfinished(wh, lines.join(owners, "file_name", "left_semi"))
+    owners = owners.join(broken, "file_name", "left_anti")
     mine = lines.join(owners, "file_name", "left_semi")
     rows = whole_records(wh, parsed_records(mine).join(owners, "file_name"))
     path = wh.store.new_version_path(STAGING, "append")

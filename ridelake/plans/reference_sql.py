@@ -599,6 +599,16 @@ WHERE m.mark IS NULL OR e.event_time >= m.mark
 GROUP BY window_start, e.booking_status"""
 
 
+# A line starts a record when the lines before it hold an even number of double quotes.
+UNFINISHED_FILE_REPORT = """
+WITH quotes AS (SELECT file_name, line_no, (length(line) - length(replace(line, '"', ''))) % 2 AS odd FROM ride_lines),
+starts AS (SELECT *, (sum(odd) OVER (PARTITION BY file_name ORDER BY line_no) - odd) % 2 = 0 AS is_start FROM quotes)
+SELECT file_name, sum(odd) % 2 = 0 AS complete,
+       CASE WHEN sum(odd) % 2 = 1 THEN max(line_no) FILTER (is_start) END AS unfinished_line,
+       greatest(count(*) FILTER (is_start) - 1 - sum(odd) % 2, 0) AS intact_records
+FROM starts GROUP BY file_name"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query with a reference statement."""
     return {

@@ -31,16 +31,14 @@ def _quote_parity(line: Column) -> Column:
     return ((F.length(line) - F.length(F.regexp_replace(line, '"', ""))) % 2).cast("int")
 
 
-def records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """One row per CSV record: ``file_name``, ``start_line``, ``record_index`` (the
-    header is 1), ``line_count`` and ``record`` (its lines joined by a line break).
+def _by_block(lines: DataFrame, block_lines: int) -> tuple[DataFrame, DataFrame]:
+    """Lines with their quote parity and record starts inside their block, and one row per block.
 
     Inside each block a window computes, for both possible states at the block's
     start (inside or outside a quoted field), which lines start a record, the
-    latest start so far and the number of starts so far. One small per-block
-    table then fixes each block's real starting state from the parities of the
-    blocks before it, and a join picks the right scenario for every line. Only
-    one shuffle moves the lines; the block table has one row per block.
+    latest start so far and the number of starts so far. The small block table
+    then tells each block's real state from the parities of the blocks before it,
+    and whether its whole file ends inside a quoted field.
     """
     base = lines.select("file_name", "line_no", "line",
                         _quote_parity(F.col("line")).alias("_q"),
@@ -60,17 +58,45 @@ def records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
         (F.sum("_q") % 2).alias("_bq"),
         F.max("_last_c").alias("_blast_c"), F.max("_count_c").alias("_bcount_c"),
         F.max("_last_o").alias("_blast_o"), F.max("_count_o").alias("_bcount_o"))
-    wb = Window.partitionBy("file_name").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    file = Window.partitionBy("file_name")
+    wb = file.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_open_in", F.coalesce(F.sum("_bq").over(wb), F.lit(0)) % 2)
     blocks = (blocks
               .withColumn("_blast", F.when(F.col("_open_in") == 0, F.col("_blast_c")).otherwise(F.col("_blast_o")))
               .withColumn("_bcount", F.when(F.col("_open_in") == 0, F.col("_bcount_c")).otherwise(F.col("_bcount_o"))))
-    blocks = blocks.select("file_name", "_blk", "_open_in",
-                           F.max("_blast").over(wb).alias("_prev_last"),
-                           F.coalesce(F.sum("_bcount").over(wb), F.lit(0)).alias("_prev_starts"))
+    return scen, blocks.select(
+        "file_name", "_blk", "_open_in", F.max("_blast").over(wb).alias("_prev_last"),
+        F.coalesce(F.sum("_bcount").over(wb), F.lit(0)).alias("_prev_starts"), F.sum("_bcount").over(file).alias("_starts"),
+        F.when(F.sum("_bq").over(file) % 2 == 1, F.max("_blast").over(file)).alias("_unfinished"))
+
+
+def file_ends(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """How each file ends: ``file_name, complete, unfinished_line, intact_records``.
+
+    A file is not complete if it ends inside a quoted field, as a cut-off download does.
+    ``unfinished_line`` is where its last record starts; ``intact_records`` counts the ended
+    records after the header.
+    """
+    _, blocks = _by_block(lines, block_lines)
+    ended = F.first("_starts") - F.first("_unfinished").isNotNull().cast("long")
+    return blocks.groupBy("file_name").agg(
+        F.first("_unfinished").isNull().alias("complete"), F.first("_unfinished").alias("unfinished_line"),
+        F.greatest(ended - 1, F.lit(0)).cast("long").alias("intact_records"))
 
+
+def records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """One row per ended CSV record: ``file_name``, ``start_line``, ``record_index`` (the
+    header is 1), ``line_count`` and ``record`` (its lines joined by a line break).
+
+    Only one shuffle moves the lines; a join with the block table picks the right
+    scenario for every line. If a file ends inside a quoted field, everything from the
+    record that breaks off is left out (see :func:`file_ends`), so its lines, which may be
+    most of the file, are never joined to one text.
+    """
+    scen, blocks = _by_block(lines, block_lines)
     closed = F.col("_open_in") == 0
     placed = (scen.join(blocks, ["file_name", "_blk"])
+              .where(F.col("_unfinished").isNull() | (F.col("line_no") < F.col("_unfinished")))
               .select("file_name", "line_no", "line",
                       ((F.col("_open_in") + F.col("_before")) % 2 == 0).alias("_is_start"),
                       ((F.col("_open_in") + F.col("_before") + F.col("_q")) % 2 == 0).alias("_ends"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridelake.plans import landing
 from ridelake.sources import tables
-from ridelake.sources.csv_text import field_values, parsed_records, records
+from ridelake.sources.csv_text import field_values, file_ends, parsed_records, records
 
 from .brute_csv import parse, render, value
 
@@ -40,6 +40,21 @@ def test_records_match_brute_force(spark, files):
     assert got == want
 
 
+def test_a_file_that_breaks_off_is_reported_and_its_rest_never_joined(spark):
+    files = {"whole.csv": 'h\n"a\nb"\nc', "cut.csv": 'h\n"a\nb"\nc\n"d""\ne\nf\ng', "header.csv": '"h\na\nb', "one.csv": "h"}
+    df = _lines_frame(spark, files)
+    want = {"whole.csv": (True, None, 2), "cut.csv": (False, 5, 2), "header.csv": (False, 1, 0), "one.csv": (True, None, 0)}
+    for size in (2, 100):  # blocks of lines within which records are looked for
+        ends = {r.file_name: (r.complete, r.unfinished_line, r.intact_records) for r in file_ends(df, size).collect()}
+        assert ends == want
+        found = sorted((r.file_name, r.start_line, r.record) for r in records(df, size).collect())
+        assert found == [("cut.csv", 1, "h"), ("cut.csv", 2, '"a\nb"'), ("cut.csv", 4, "c"), ("one.csv", 1, "h"),
+                         ("whole.csv", 1, "h"), ("whole.csv", 2, '"a\nb"'), ("whole.csv", 4, "c")]
+    # One more line with a single quote ends the open field.
+    closed = _lines_frame(spark, {f: text + '\n"' for f, text in files.items() if not want[f][0]})
+    assert {r.complete for r in file_ends(closed).collect()} == {True}
+
+
 def _brute(spark, data_dir):
     by_file = {}
     for r in tables.lines(spark, data_dir).collect():
@@ -63,7 +78,7 @@ def test_feed_shape_and_ragged_records(spark):
 def test_strict_scan_rejects_whole_files(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     brute = _brute(spark, data_dir)
-    rows, failed = landing.strict_scan(parsed_records(tables.lines(spark, data_dir)))
+    rows, failed = landing.strict_scan(parsed_records(tables.lines(spark, data_dir)), file_ends(tables.lines(spark, data_dir)))
     bad_files = {f for f, recs in brute.items() if any(len(fl) != 21 for _, fl in recs[1:])}
     assert {r["file_name"] for r in failed.collect()} == bad_files
     got = sorted((r["file_name"], r["record_no"], r["booking_id"]) for r in rows.collect())
@@ -77,13 +92,14 @@ def test_strict_scan_keeps_good_files(spark):
                    [None, "", *[f"v{i}" for i in range(19)]],
                    ["2026-1-1", 'say "hi"\nthere', *[None] * 19]])
     bad = render([["h"] * 21, ["x"] * 20])
-    df = _lines_frame(spark, {"in/good.csv": text, "in/bad.csv": bad})
-    rows, failed = landing.strict_scan(parsed_records(df))
+    cut = render([["h"] * 21, ["x"] * 21]) + '\n"a,b\n' + render([["x"] * 21])  # breaks off inside its third record
+    df = _lines_frame(spark, {"in/good.csv": text, "in/bad.csv": bad, "in/cut.csv": cut})
+    rows, failed = landing.strict_scan(parsed_records(df), file_ends(df))
     got = sorted(rows.collect(), key=lambda r: r["record_no"])
     assert [r["record_no"] for r in got] == [1, 2]
     assert got[0]["booking_date"] is None and got[0]["booking_time"] == ""
     assert got[1]["booking_time"] == 'say "hi"\nthere'
-    assert [(r["file_name"], r["first_bad_line"]) for r in failed.collect()] == [("in/bad.csv", 2)]
+    assert [(r["file_name"], r["first_bad_line"]) for r in failed.orderBy("file_name").collect()] == [("in/bad.csv", 2), ("in/cut.csv", 3)]
 
 
 def test_header_check_and_schema(spark):
