@@ -8,7 +8,8 @@ Only DataFrame functions are used, so all of it runs inside Spark's own engine.
 2. At each such place a window of the item's size is cut out and gets a SimHash, 64 bits
    of which few differ between similar windows.
 3. The bits are dealt to ``RADIUS + 1`` blocks. Two fingerprints that differ in at most
-   ``RADIUS`` bits agree in one block at least, so joins on the blocks find all of them.
+   ``RADIUS`` bits agree in one block at least, so joins on the blocks find all of them. A
+   window only meets the items that share the shingle for which it was cut.
 4. Each candidate is verified: the Jaccard similarity of the two lists of shingles, each
    shingle weighted by how often it occurs.
 """
@@ -73,22 +74,23 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``;
     other columns are ignored. Returns one row per document and item that occurs in it:
     ``doc_id``, ``item_id``, ``similarity`` of the most similar window, its first word
-    ``start`` (from 0; the first of several alike) and ``n_words``. An item whose first words
-    are missing at the beginning of a text is compared with what is left of its window. Case
-    and white space do not count. Null texts, and items of fewer than five words, match nothing. Repeated
+    ``start`` (from 0; the first of several alike) and ``n_words``. For every shingle that an
+    item shares with a text, the window compared with it has the item's size and begins where
+    the item would begin if nothing before the shingle were added or missing; what would lie
+    beyond the text's beginning or end is cut off. Case and white space do not count. Null texts, and items of fewer than five words, match nothing. Repeated
     rows of either table give one row, and an empty table on either side an empty result.
     """
     items = saved(benchmark.select("item_id", _shingles("text").alias("item"))
                   .where(F.size("item") > 0).distinct(), "benchmark-items")
-    places = saved(items.select("item_id", F.size("item").alias("size"), F.posexplode("item").alias("at", "shingle"))
-                   .select("shingle", "size", "at").distinct(), "benchmark-shingles")
+    places = saved(items.select("item_id", F.size("item").alias("size"), F.posexplode("item").alias("at", "shingle")), "benchmark-shingles")
     if places.count() <= BROADCAST_SHINGLES:
         places = F.broadcast(places)
 
     texts = docs.select("doc_id", "text").where("text is not null")
     found = (texts.select("doc_id", F.posexplode(_shingles("text")).alias("pos", "shingle")).join(places, "shingle")
-             .select("doc_id", (F.col("pos") - F.col("at")).alias("start"), "size").distinct())
-    wanted = saved(found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("places")), "leak-places")
+             .select("doc_id", (F.col("pos") - F.col("at")).alias("start"), "size", "item_id").distinct())
+    found = saved(found, "leak-places")
+    wanted = saved(found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("places")), "leak-windows-wanted")
 
     windows = (texts.join(wanted, "doc_id")
                .select("doc_id", "places", _shingles("text").alias("all"))
@@ -99,8 +101,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     windows = saved(windows, "leak-windows")
     known = saved(items.withColumn("size", F.size("item")).withColumn("item_print", _simhash("item")), "item-prints")
 
-    near = (windows.select("doc_id", "start", "size", "print", _blocks("print").alias("b"))
-            .join(known.select("item_id", "size", "item_print", _blocks("item_print").alias("b")), ["size", "b"])
+    near = (windows.select("doc_id", "start", "size", "print").join(found, ["doc_id", "start", "size"])
+            .select("*", _blocks("print").alias("b"))
+            .join(known.select("item_id", "item_print", _blocks("item_print").alias("b")), ["item_id", "b"])
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
             .select("doc_id", "start", "size", "item_id").distinct())
     checked = (near.join(windows, ["doc_id", "start", "size"]).join(known.select("item_id", "size", "item"), ["item_id", "size"])

@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from .sampling import picked
+from .saved import saved
 from .words import Places, mix, slices
 
 SIZES = (2, 4)
@@ -16,7 +17,7 @@ SIZES = (2, 4)
 BITS = 16
 WIDTH = 16
 PER_LANGUAGE = 300
-"""Most training texts of one language."""
+"""Training texts of one language."""
 
 PRECISION = 0.99
 """Share of right answers that accepted predictions shall have."""
@@ -86,12 +87,12 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame) -> LanguageModel:
-    """Fit a model to ``doc_id, text, lang``; at most ``PER_LANGUAGE`` texts of each, by the hash of their id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.where("lang is not null").select("doc_id", "lang")
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= PER_LANGUAGE).select("doc_id"))
-    rows = (labelled.where("lang is not null and text is not null").join(F.broadcast(chosen.distinct()), "doc_id", "left_semi")
-            .select("text", "lang").orderBy("doc_id").collect())
+    """Fit a model to ``doc_id, text, lang``; about ``PER_LANGUAGE`` texts of each (all, if fewer)."""
+    labelled = labelled.select("doc_id", "text", "lang").where("lang is not null")
+    counts = saved(labelled.groupBy("lang").agg(F.count("*").alias("texts")), "texts-per-language")
+    rows = (labelled.join(counts, "lang").where(picked(PER_LANGUAGE, F.col("texts"), "doc_id")).where("text is not null")
+            .select("doc_id", "text", "lang").collect())
+    rows.sort(key=lambda r: (r.doc_id is None, r.doc_id, r.text))
     return LanguageModel([r.text.encode() for r in rows], [r.lang for r in rows])
 
 

@@ -39,11 +39,12 @@ def best_edges(lengths: np.ndarray, counts: np.ndarray, totals: np.ndarray, buck
     return edges[::-1]
 
 
-def pack(docs: DataFrame, length: Column | None = None, buckets: int = 16, budget: int = 65536) -> DataFrame:
+def pack(docs: DataFrame, length: Column | None = None, buckets: int = 16, budget: int = 65536, whole: bool = False) -> DataFrame:
     """Assign every document to a length bucket and to a batch inside it.
 
     ``docs`` needs ``doc_id`` and what ``length`` reads, by default the bytes of ``text``, as
-    byte-level models use them. Other columns are ignored. Returns ``doc_id, n_tokens,
+    byte-level models use them. Other columns are ignored, or with ``whole`` returned too (but for
+    those named as a column of the result). Returns ``doc_id, n_tokens,
     padded_to`` (the bucket's upper edge) and ``batch`` (from 0 in each bucket). A batch
     holds as many documents as fit into ``budget`` padded tokens, and one at least; only a
     bucket's last batch may hold fewer. Null texts have a length of 0. Repeated rows are
@@ -54,7 +55,10 @@ def pack(docs: DataFrame, length: Column | None = None, buckets: int = 16, budge
     is a length that occurs.
     """
     length = F.octet_length("text") if length is None else length
-    sized = saved(docs.select("doc_id", F.coalesce(length.cast("long"), F.lit(0).cast("long")).alias("n_tokens")), "lengths")
+    size = F.coalesce(length.cast("long"), F.lit(0).cast("long")).alias("n_tokens")
+    sized = saved(docs.select("doc_id", size), "lengths")
+    others = [c for c in docs.columns if c not in ("doc_id", "n_tokens", "padded_to", "batch")] if whole else []
+    rows = docs.select("doc_id", size, F.struct(*others).alias("others")) if others else sized
     step = F.pow(F.lit(2), F.greatest(F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))) - 7, F.lit(0)))
     histogram = (sized.groupBy(F.ceil(F.col("n_tokens") / step).alias("k"), step.alias("step"))
                  .agg(F.max("n_tokens").alias("length"), F.count("*").alias("n"), F.sum("n_tokens").alias("total"))
@@ -64,14 +68,15 @@ def pack(docs: DataFrame, length: Column | None = None, buckets: int = 16, budge
     padded = F.coalesce(*(F.when(F.col("n_tokens") <= e, F.lit(e)) for e in edges), F.lit(0)).cast("long")
 
     shards = int(counts.sum() // SHARD_ROWS) + 1
-    placed = (sized.withColumn("padded_to", padded).withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+    placed = (rows.withColumn("padded_to", padded).withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
               .withColumn("n", F.row_number().over(Window.partitionBy("padded_to", "shard").orderBy("doc_id", "n_tokens")) - 1))
     ahead = Window.partitionBy("padded_to").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     offsets = saved(sized.groupBy(padded.alias("padded_to"), F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard")).count()
                     .withColumn("before", F.coalesce(F.sum("count").over(ahead), F.lit(0))).drop("count"), "bucket-offsets")
-    rows = F.greatest(F.floor(F.lit(budget) / F.greatest("padded_to", F.lit(1))), F.lit(1))
+    per_batch = F.greatest(F.floor(F.lit(budget) / F.greatest("padded_to", F.lit(1))), F.lit(1))
     return (placed.join(offsets, ["padded_to", "shard"])
-            .select("doc_id", "n_tokens", "padded_to", F.floor((F.col("before") + F.col("n")) / rows).alias("batch")))
+            .select("doc_id", *(F.col("others")[c].alias(c) for c in others), "n_tokens", "padded_to",
+                    F.floor((F.col("before") + F.col("n")) / per_batch).alias("batch")))
 
 
 def packed_documents(spark, data_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ of distinct word shingles. The join follows the prefix-filtering scheme:
   (suffix filter). None of these drops a pair that is linked.
 * What remains is verified on the whole sets, once per pair.
 
+Prefixes hold 48 of a shingle's 64 bits, as less is shuffled then. Two that are equal by chance
+make one more candidate; the verification drops it.
+
 Groups of copies do not produce all their pairs. Documents with equal sets are one
 node. Of the others, each is first compared with one pivot per prefix shingle, the
 document in which fewest rarer shingles come before it; that joins most of a group.
@@ -42,9 +45,12 @@ COUNT_BITS = 20
 RANGES = 16
 """Hash ranges whose shingle counts the suffix filter compares."""
 
+_PARTS = [f"part{i}" for i in range(RANGES // 4)]
+"""Columns with the counts of four ranges each, 16 bits a count; higher counts are set to 65535,
+which can only make two sets look more alike."""
+
 _SETS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("n", T.IntegerType()),
-                      T.StructField("content", T.LongType()),
-                      T.StructField("parts", T.ArrayType(T.IntegerType())),
+                      T.StructField("content", T.LongType()), *(T.StructField(p, T.LongType()) for p in _PARTS),
                       T.StructField("prefix", T.ArrayType(T.LongType()))])
 
 
@@ -85,12 +91,13 @@ def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             for doc_id, s in zip(ids, sets):
                 keep = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
                 order = np.lexsort((s, counts.value[_cells(s)]))[:keep]
-                parts = np.bincount((s & np.uint64(RANGES - 1)).astype(np.int64), minlength=RANGES)
+                parts = np.minimum(np.bincount((s & np.uint64(RANGES - 1)).astype(np.int64), minlength=RANGES), 65535)
                 content = mix(np.array([mix(s).sum() + np.uint64(len(s))], dtype=np.uint64))
-                rows.append((doc_id, len(s), int(content.view(np.int64)[0]), parts, s[order].view(np.int64)))
+                rows.append((doc_id, len(s), int(content.view(np.int64)[0]), *parts.astype("<u2").view(np.int64).tolist(),
+                             (s[order] >> np.uint64(16)).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(c), t) for c, t in zip(zip(*rows), (
-                    pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64())))],
+                    pa.int64(), pa.int32(), pa.int64(), *[pa.int64()] * len(_PARTS), pa.list_(pa.int64())))],
                 names=_SETS.names)
 
     return docs.mapInArrow(build, _SETS)
@@ -110,7 +117,8 @@ def _may_link(percent: int) -> Column:
     """
     n1, n2 = F.col("x.n"), F.col("y.n")
     needed = _needed(n1, n2, percent)
-    apart = sum((F.abs(F.col("x.parts")[i] - F.col("y.parts")[i]) for i in range(RANGES)), F.lit(0))
+    count = lambda side, part, i: F.shiftright(f"{side}.{part}", 16 * i).bitwiseAND(F.lit(65535))
+    apart = sum((F.abs(count("x", p, i) - count("y", p, i)) for p in _PARTS for i in range(4)), F.lit(0))
     return ((100 * F.least(n1, n2) >= percent * F.greatest(n1, n2))
             & (F.least("x.before", "y.before") + 1 + F.least("x.after", "y.after") >= needed)
             & (apart <= n1 + n2 - 2 * needed))
@@ -163,20 +171,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     own = saved(document_sets(docs, size, percent), "shingle-sets")
-    nodes = saved(own.where("n > 0").groupBy("content").agg(F.min("doc_id").alias("node")), "set-nodes")
+    nodes = saved(own.where("n > 0").groupBy("content").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "set-nodes")
+    copies = saved(own.join(nodes.where("copies > 1"), "content").where("doc_id <> node").select("doc_id"), "equal-sets")
+    single = own.where("n > 0").join(copies, "doc_id", "left_anti").withColumnRenamed("doc_id", "node")
 
-    tokens = own.select("content", F.posexplode("prefix").alias("pos", "token"))
+    tokens = single.select("node", F.posexplode("prefix").alias("pos", "token"))
     shared = saved(tokens.groupBy("token").count().where("count > 1").select("token"), "shared-tokens")
-    places = tokens.join(shared, "token").groupBy("content", "token").agg(F.min("pos").alias("pos"))
-    about = own.join(nodes, (own.content == nodes.content) & (own.doc_id == nodes.node), "left_semi")
-    rarest_first = Window.partitionBy("content").orderBy("pos")
-    places = saved(places.withColumn("before", F.row_number().over(rarest_first) - 1)
+    rarest_first = Window.partitionBy("node").orderBy("pos")
+    places = saved(tokens.join(shared, "token").withColumn("before", F.row_number().over(rarest_first) - 1)
                    .withColumn("previous", F.lag("token").over(rarest_first))
-                   .join(about.select("content", F.col("doc_id").alias("node"), "n", "parts"), "content")
-                   .select("token", "node", "n", "parts", "before", "previous", "pos",
-                           (F.col("n") - F.col("pos") - 1).alias("after")), "shared-places")
+                   .join(single.select("node", "n", *_PARTS), "node")
+                   .select("token", "node", "n", *_PARTS, "before", "previous",
+                           (F.col("n") - F.col("pos") - 1).alias("after"), "pos"), "shared-places")
 
-    pivots = saved(places.groupBy("token").agg(F.min(F.struct("pos", "node", "n", "parts", "before", "after"))
+    pivots = saved(places.groupBy("token").agg(F.min(F.struct("pos", "node", "n", *_PARTS, "before", "after"))
                                                .alias("p")).select("token", "p.*"), "pivots")
     first = saved(_pairs(places.alias("x").join(pivots.alias("y"), "token")
                          .where(F.col("x.node") != F.col("y.node")).where(_may_link(percent))), "pivot-pairs")

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .sampling import picked
 from .words import slices
 
 KINDS = ("email", "ip", "card", "phone")
@@ -29,7 +30,7 @@ LONGEST = 6
 """Tokens of a span at most."""
 
 SAMPLE = 4000
-"""Texts with findings from which the model learns, at most."""
+"""Texts with digits or ``@`` from which the model learns."""
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -229,11 +230,12 @@ def _texts(text: str, run: list[tuple[int, int]]) -> dict[tuple[int, int], str]:
 
 
 def train(docs: DataFrame) -> SpanModel:
-    """Learn from places where every match of a pattern is valid, in up to ``SAMPLE`` texts with digits or ``@``."""
-    rows = (docs.select("doc_id", "text").where(F.col("text").rlike(r"@|[0-9]{3}"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(SAMPLE).collect())
+    """Learn from places where every match of a pattern is valid, in about ``SAMPLE`` texts with digits or ``@``."""
+    telling = F.col("text").rlike(r"@|[0-9]{3}")
+    docs = docs.select("doc_id", "text")
+    rows = docs.where(picked(SAMPLE, docs.where(telling).count(), "doc_id")).where(telling).collect()
     islands = []
-    for (text,) in rows:
+    for _, text in sorted(rows, key=lambda r: (r.doc_id is None, r.doc_id, r.text)):
         found = _matches(text)
         wrong = _touching(_lost(text))
         true = {(a, b): kind for kind, a, b in found if _valid(kind, text[a:b])}

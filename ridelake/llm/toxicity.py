@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .sampling import picked
+from .saved import saved
 from .words import Places, scan, slices
 
 GRAMS = (5, 6, 8)
@@ -22,7 +24,7 @@ GRAMS = (5, 6, 8)
 and in texts without spaces: six bytes are two Chinese or Thai characters or three Cyrillic letters."""
 
 PER_SIDE = 3000
-"""Most harmless and most other labelled texts that are used for training."""
+"""Harmless labelled texts, and others, that are used for training."""
 
 SUPPORT = 4
 """Labelled texts above grade 0 in which a feature must occur."""
@@ -61,8 +63,8 @@ def _sets(texts: list[bytes], sort: int) -> Iterator[np.ndarray]:
     for begin in range(0, len(texts), 100):
         found, first = next(islice(_features(texts[begin:begin + 100]), sort, None))
         for a, b in zip(first, first[1:]):
-            own = np.unique(found[a:b])
-            yield own[own != 0]
+            own = np.sort(found[a:b])
+            yield own[np.append(True, own[1:] != own[:-1])[:len(own)] & (own != 0)]
 
 
 def _by_chance(often: np.ndarray, also: np.ndarray, share: float) -> np.ndarray:
@@ -105,7 +107,16 @@ class SeverityModel:
     @staticmethod
     def _telling(bad: list[bytes], fine: list[bytes], sort: int) -> np.ndarray:
         """Features of one sort that are much more frequent in the texts above grade 0, and not by chance."""
-        found, often = np.unique(np.concatenate(list(_sets(bad, sort))), return_counts=True)
+        crowd = np.zeros(1 << 22, dtype=np.uint16)  # texts per slot: most rare features are dropped without being listed
+        for own in _sets(bad, sort):
+            crowd[own * _SLOT >> np.uint64(42)] += 1
+        found, often, new = np.empty(0, np.uint64), np.empty(0, int), []
+        for i, own in enumerate(_sets(bad, sort), start=1):
+            new.append(own[crowd[own * _SLOT >> np.uint64(42)] >= SUPPORT])
+            if i % 200 == 0 or i == len(bad):
+                counts = np.concatenate([often, np.ones(sum(map(len, new)), int)])
+                found, place = np.unique(np.concatenate([found, *new]), return_inverse=True)
+                often, new = np.bincount(place, counts, len(found)).astype(int), []
         found, often = found[often >= SUPPORT], often[often >= SUPPORT]
         also = np.zeros(len(found), dtype=int)
         if len(found):
@@ -160,15 +171,17 @@ class SeverityModel:
 def train(docs: DataFrame, grades: DataFrame) -> SeverityModel:
     """Fit a model to the texts of ``docs`` that have a ``grade`` in ``grades`` (``doc_id, grade``).
 
-    Of more than ``PER_SIDE`` harmless or other texts, those whose ids have the least hashes are taken.
+    About ``PER_SIDE`` harmless and as many other texts are taken (all, if fewer).
     """
-    known = grades.where("doc_id is not null and grade >= 0").groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    sample = (known.where("grade = 0").orderBy(*order).limit(PER_SIDE)
-              .union(known.where("grade > 0").orderBy(*order).limit(PER_SIDE)))
-    rows = docs.where("text is not null").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "grade").collect()
-    rows.sort(key=lambda r: r.doc_id)
-    return SeverityModel([r.text.encode() for r in rows], [r.grade for r in rows])
+    known = saved(grades.where("doc_id is not null and grade >= 0").groupBy("doc_id")
+                  .agg(F.max("grade").cast("int").alias("grade")), "known-grades")
+    harmless, others = known.agg(F.count_if(F.col("grade") == 0), F.count_if(F.col("grade") > 0)).first()
+    sample = known.where(picked(PER_SIDE, F.when(F.col("grade") == 0, harmless).otherwise(others), "doc_id"))
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id").collect()
+    rows.sort(key=lambda r: (r.doc_id, r.text))
+    texts, grades = [r.text.encode() for r in rows], [r.grade for r in rows]
+    del rows  # the driver holds the texts once while it learns
+    return SeverityModel(texts, grades)
 
 
 def rate(docs: DataFrame, model: SeverityModel) -> DataFrame:

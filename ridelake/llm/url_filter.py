@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .sampling import picked
 from .words import Places, mix
 
 SIZES = (3, 4, 5)
@@ -84,9 +85,10 @@ class UrlModel:
 
 
 def train(labelled: DataFrame) -> UrlModel:
-    """Fit a model to ``host, path, verdict``; of more than ``LABELLED`` rows those with the least hashes."""
-    rows = (labelled.select("host", "path", "verdict").where("verdict is not null").distinct()
-            .orderBy(F.xxhash64("host", "path"), "verdict").limit(LABELLED).collect())
+    """Fit a model to ``host, path, verdict``, about ``LABELLED`` different addresses (all, if fewer)."""
+    labelled = labelled.select("host", "path", "verdict").where("verdict is not null")
+    count = labelled.agg(F.approx_count_distinct(F.xxhash64("host", "path"))).first()[0]
+    rows = sorted(labelled.where(picked(LABELLED, count, "host", "path")).distinct().collect())
     return UrlModel([r.host + r.path for r in rows], [r.verdict == "block" for r in rows])
 
 
