@@ -19,20 +19,33 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.harmless(docs, toxicity.train(docs, labels))
 
 
-def _without_equal_rows(docs: DataFrame) -> DataFrame:
-    """``docs`` with each row once. Only rows whose ids occur repeatedly are compared as a whole."""
-    repeated = saved(docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("again")), "repeated-ids")
+ROW = "near_duplicates_row"
+
+
+def _numbered_rows(docs: DataFrame) -> DataFrame:
+    """Different rows of ``docs``, each with a number of its own in ``ROW``.
+
+    That is its id; of several rows with the same id only one gets it. The others and rows
+    without an id are numbered after all ids.
+    """
+    repeated = saved(docs.groupBy(F.col("doc_id").alias("again")).count().where("count > 1 or again is null"), "repeated-ids")
     if repeated.isEmpty():
-        return docs
+        return docs.withColumn(ROW, F.col("doc_id"))
     same = docs.doc_id.eqNullSafe(repeated.again)
-    return saved(docs.join(repeated, same, "left_anti").union(docs.join(repeated, same, "left_semi").distinct()), "single-rows")
+    others = saved(docs.join(repeated, same, "left_semi").distinct()
+                   .withColumn(ROW, F.monotonically_increasing_id() + F.lit(1 << 62)), "rows-with-repeated-ids")
+    first = others.where("doc_id is not null").groupBy("doc_id").agg(F.min(ROW).alias("first")).select("first")
+    others = (others.join(first, others[ROW] == first["first"], "left")
+              .select(*docs.columns, F.when(first["first"].isNotNull(), F.col("doc_id")).otherwise(others[ROW]).alias(ROW)))
+    return saved(docs.join(repeated, same, "left_anti").withColumn(ROW, F.col("doc_id")).union(others), "numbered-rows")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies the document with the least id, once if its row is repeated."""
-    docs = _without_equal_rows(docs)
-    groups = ngram_join.near_duplicates(docs, size=5, percent=80)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti")
+    """One document of each group of near copies, that with the least id; all others and every repeated row go."""
+    rows = _numbered_rows(docs)
+    groups = ngram_join.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), size=5, percent=80)
+    copies = saved(groups.where("component_id <> doc_id").select(F.col("doc_id").alias(ROW)), "near-copies")
+    return rows.join(copies, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +60,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The length bucket and training batch of every document."""
-    return length_buckets.pack(docs)
+    """Every document with its length bucket and training batch."""
+    return length_buckets.pack(docs, whole=True)
 
 
 STAGES = [
@@ -61,7 +74,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
+    """Apply all stages to the documents of a data folder.
+
+    Returns the kept documents with their masked texts, ``n_tokens``, ``padded_to`` and ``batch``.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), f"stage-{name}")
