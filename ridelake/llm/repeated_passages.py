@@ -4,15 +4,19 @@ The corpus itself is the reference. Every document is cut into blocks at anchors
 groups chosen by their content alone, so equal passages are cut at the same places in all
 documents. The blocks of all documents form the index. A document is parsed against it:
 
-* A block that an earlier document holds in full is copied from there; neighbouring
-  copied blocks join to long factors without a look at their words.
-* At the ends of a factor, where a block holds the anchor of an indexed one but differs
-  in some words, the windows inside the block are looked up one by one, which gives the
-  exact word at which the factor begins or ends.
-
-A factor counts if it covers at least one whole window of ``window`` words. The result is
-the same as looking up every window of every document, but only blocks are moved through
-the cluster, about one for 22 words, and windows for the ends of factors.
+* A block that an earlier document holds in full can be copied from there. Neighbouring
+  blocks that follow each other in the same source, too, make one longer match.
+* Where a block holds the anchor of an indexed one but differs in some words, a match ends
+  inside it. There the windows are looked up one by one, which extends the matches on both
+  sides to the exact word.
+* The document is then factored greedily from left to right: of all matches that reach the
+  next word, the one that goes furthest gives the next factor, a copy of consecutive words of
+  one earlier document. Words that no match reaches stand for themselves.
+
+Every match is at least ``window`` words long, so short coincidences make no factors. The
+factors cover the same words as a look-up of every window of every document would, but only
+blocks are moved through the cluster, about one for 22 words, and the windows at the ends of
+matches. The source of a match is the earliest document that holds the block or window.
 """
 
 from __future__ import annotations
@@ -107,64 +111,96 @@ def _windows(docs: DataFrame, ends: DataFrame, window: int) -> DataFrame:
     return docs.join(wanted, "doc_id").mapInArrow(read, "doc_id long, start int, content long")
 
 
-def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
+def matches(docs: DataFrame, window: int = 50) -> DataFrame:
     """Runs of windows whose words also start in a document with a smaller id.
 
-    Returns ``doc_id, start, windows``: from word ``start`` on, so many windows in a row.
+    Returns ``doc_id, start, windows, source, source_start``: from word ``start`` on, so many
+    windows in a row stand in document ``source`` from word ``source_start`` on.
     """
     blocks = saved(index_blocks(docs, window), "blocks")
     shared = saved(blocks.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     blocks = saved(blocks.join(shared, "anchor"), "shared-blocks")
-    owners = saved(blocks.groupBy("content", "anchor").agg(F.min("doc_id").alias("owner")), "block-owners")
+    first = F.min(F.struct("doc_id", "start"))
+    owners = saved(blocks.groupBy("content", "anchor").agg(first.alias("first"))
+                   .select("content", "anchor", F.col("first.doc_id").alias("source"), F.col("first.start").alias("source_start")),
+                   "block-owners")
     contested = saved(owners.groupBy("anchor").count().where("count > 1").select("anchor"), "contested-anchors")
     owned = blocks.join(owners.drop("anchor"), "content")
-    copied = saved(owned.where("owner < doc_id").select("doc_id", "start", "windows"), "copied-blocks")
-    ends = saved(owned.where("owner = doc_id").join(contested, "anchor", "left_semi")
+    found = ["doc_id", "start", "windows", "source", "source_start"]
+    copied = saved(owned.where("source < doc_id").select(*found), "copied-blocks")
+    ends = saved(owned.where("source = doc_id").join(contested, "anchor", "left_semi")
                  .select("doc_id", "start", "windows"), "factor-ends")
     windows = saved(_windows(docs, ends, window), "end-windows")
-    earliest = saved(windows.groupBy("content").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-                     .where("owner < last").select("content", "owner"), "window-owners")
-    return copied.union(windows.join(earliest, "content").where("owner < doc_id")
-                        .select("doc_id", "start", F.lit(1).alias("windows")))
+    earliest = saved(windows.groupBy("content").agg(first.alias("first"), F.max("doc_id").alias("last"))
+                     .where("first.doc_id < last").select("content", F.col("first.doc_id").alias("source"),
+                                                          F.col("first.start").alias("source_start")), "window-owners")
+    return copied.union(windows.join(earliest, "content").where("source < doc_id")
+                        .withColumn("windows", F.lit(1)).select(*found))
+
+
+def factors(start: np.ndarray, windows: np.ndarray, source: np.ndarray, source_start: np.ndarray, window: int
+            ) -> list[tuple[int, int, int, int]]:
+    """Factor one document greedily, given its matches: (start, words, source, start in the source) by place."""
+    order = np.lexsort((start, source_start - start, source))
+    start, windows, source, shift = start[order], windows[order], source[order], (source_start - start)[order]
+    apart = np.ones(len(start), dtype=bool)  # matches that do not go on from the one before
+    apart[1:] = (source[1:] != source[:-1]) | (shift[1:] != shift[:-1]) | (start[1:] > (start + windows)[:-1])
+    at = np.flatnonzero(apart)
+    ends = np.append(at[1:], len(start)) - 1
+    runs = sorted(zip(start[at].tolist(), (start + windows)[ends].tolist(), source[at].tolist(), shift[at].tolist()))
+    out, done, i = [], 0, 0
+    while i < len(runs):
+        done = max(done, runs[i][0])
+        best = runs[i]
+        while i < len(runs) and runs[i][0] <= done:
+            best = max(best, runs[i], key=lambda r: r[1])
+            i += 1
+        end = best[1] + window - 1
+        if end > done:
+            out.append((done, end - done, best[2], done + best[3]))
+            done = end
+    return out
 
 
 def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """Drop every word that is covered by a window which also starts in an earlier document.
 
     ``docs`` needs ``doc_id`` (whole number, unique) and ``text``; other columns are ignored.
-    Returns one row per document: ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the
-    words left, joined by one space. Words are split at white space and compared as they
+    Returns one row per document: ``doc_id``, ``n_words``, ``n_removed``, ``kept``, the
+    words left, joined by one space, and ``factors``, the removed passages as ``start, n_words,
+    source, source_start``: what was copied from where. Words are split at white space and compared as they
     are. All windows are judged on the given texts, not on what is left of them. Texts of
     fewer than ``window`` words keep all; a null text has no words and an empty ``kept``.
     Rows with a null id are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    marks = repeated_spans(docs, window).groupBy("doc_id").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("windows").alias("counts"))
+    fields = ("start", "windows", "source", "source_start")
+    marks = matches(docs, window).groupBy("doc_id").agg(*(F.collect_list(c).alias(c) for c in fields))
+    factor = pa.list_(pa.struct([("start", pa.int64()), ("n_words", pa.int64()), ("source", pa.int64()), ("source_start", pa.int64())]))
 
     def cut(batches):
         for batch, texts in slices(batches, "text"):
             rows = []
             for i, text in enumerate(texts):
                 words = (text or b"").split()
-                removed = 0
-                if starts := batch.column("starts")[i].as_py():
-                    starts = np.array(starts)
-                    ends = starts + np.array(batch.column("counts")[i].as_py()) + window - 1
-                    depth = (np.bincount(starts, minlength=len(words) + 1)
-                             - np.bincount(ends, minlength=len(words) + 1))
-                    keep = np.flatnonzero(np.cumsum(depth)[:-1] == 0)
-                    removed = len(words) - len(keep)
-                    rows.append((len(words), removed, b" ".join([words[k] for k in keep])))
-                else:
-                    rows.append((len(words), 0, b" ".join(words)))
-            n, removed, kept = zip(*rows)
+                parsed, kept, done = [], [], 0
+                if batch.column("start")[i].is_valid:
+                    parsed = factors(*(np.array(batch.column(c)[i].values, dtype=np.int64) for c in fields), window)
+                for start, size, *_ in parsed:
+                    kept += words[done:start]
+                    done = start + size
+                kept += words[done:]
+                rows.append((len(words), len(words) - len(kept), b" ".join(kept),
+                             [dict(zip(("start", "n_words", "source", "source_start"), f)) for f in parsed]))
+            n, removed, kept, parsed = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(kept, pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "kept"])
+                 pa.array(kept, pa.binary()).cast(pa.string()), pa.array(parsed, factor)],
+                names=["doc_id", "n_words", "n_removed", "kept", "factors"])
 
-    return (docs.join(saved(marks, "repeated-spans"), "doc_id", "left")
-            .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string"))
+    return (docs.join(saved(marks, "document-matches"), "doc_id", "left")
+            .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string, factors "
+                             "array<struct<start: long, n_words: long, source: long, source_start: long>>"))
 
 
 def repeated_passages(spark, data_dir: str) -> DataFrame:

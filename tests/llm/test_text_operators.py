@@ -52,7 +52,7 @@ def test_near_duplicates_equal_brute_force(spark):
 
 def test_repeated_passages_equal_brute_force(spark):
     texts = _corpus()
-    found = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in repeated_passages.without_repeats(_docs(spark, texts)).collect()}
+    found = {r.doc_id: (r.n_words, r.n_removed, r.kept, r.factors) for r in repeated_passages.without_repeats(_docs(spark, texts)).collect()}
     first, expected = {}, {}
     for i, t in enumerate(texts):
         w = (t or "").split()
@@ -61,7 +61,19 @@ def test_repeated_passages_equal_brute_force(spark):
         for x in windows:
             first.setdefault(x, i)
         expected[i] = (len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone))
-    assert found == expected
+    assert {i: row[:3] for i, row in found.items()} == expected
+    words = [(t or "").split() for t in texts]
+    for i, (*_, parsed) in found.items():
+        for f in parsed:  # every factor is a copy of an earlier document's words
+            assert f.source < i and words[f.source][f.source_start:f.source_start + f.n_words] == words[i][f.start:f.start + f.n_words]
+        assert all(a.start + a.n_words <= b.start for a, b in zip(parsed, parsed[1:]))
+
+
+def test_factoring_takes_the_match_that_goes_furthest():
+    arrays = lambda rows: map(np.array, zip(*rows))
+    # Two blocks that go on in the same source, a longer match that overlaps them, and one apart.
+    rows = [(0, 10, 5, 100), (10, 10, 5, 110), (5, 40, 7, 0), (90, 1, 3, 9)]
+    assert repeated_passages.factors(*arrays(rows), window=4) == [(0, 23, 5, 100), (23, 25, 7, 18), (90, 4, 3, 9)]
 
 
 def test_leaked_items(spark):
