@@ -338,6 +338,12 @@ def monthly_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.monthly_customer_retention(_bookings(spark, data_dir))
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary table behind the ride dashboard, with all subtotals."""
+    wh = _wh(spark, data_dir, "dashboard_cube")
+    return wh.store.replace("dashboard_cube", analytics.dashboard_cube(_bookings(spark, data_dir)))
+
+
 def payment_mix_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.payment_mix_by_vehicle(_bookings(spark, data_dir))
 

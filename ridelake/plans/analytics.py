@@ -188,3 +188,22 @@ def driver_group_booking_stats(stage: DataFrame, c_mult: DataFrame, drivers: Dat
             .select("driver_id", "driver_ratings", "vehicle_type",
                     F.coalesce("fact_rows", F.lit(0)).cast("long").alias("fact_rows"),
                     (F.col("_sum").cast("double") / F.col("_cnt")).alias("avg_booking_value")))
+
+
+CUBE = ("month", "vehicle_type", "booking_status", "payment_method")
+
+
+def dashboard_cube(b: DataFrame) -> DataFrame:
+    """Bookings, distinct customers and value for every combination of month, vehicle, status and payment method.
+
+    There is a row for each subset of the four dimensions; those outside it hold ``ALL``. Bookings
+    are first counted per combination and customer, so only these counts are multiplied by
+    the 16 subsets.
+    """
+    per_customer = (b.withColumn("month", F.date_format("booking_date", "yyyy-MM")).groupBy(*CUBE, "customer_id")
+                    .agg(_n().alias("n"), F.sum("booking_value").alias("value")))
+    cube = per_customer.cube(*CUBE).agg(
+        *(F.grouping(c).alias(f"all_{c}") for c in CUBE), F.sum("n").alias("bookings"),
+        F.count_distinct("customer_id").alias("customers"), F.sum("value").cast(SUM_DECIMAL).alias("booking_value"))
+    return cube.select(*(F.when(F.col(f"all_{c}") == 1, "ALL").otherwise(F.col(c)).alias(c) for c in CUBE),
+                       "bookings", "customers", "booking_value")

@@ -568,6 +568,15 @@ c AS (SELECT vehicle_type, payment_method, count(*) AS rides FROM bookings WHERE
       GROUP BY vehicle_type, payment_method)
 SELECT vehicle_type, payment_method, rides, rides / sum(rides) OVER (PARTITION BY vehicle_type) AS share FROM c"""
 
+DASHBOARD_CUBE = "WITH" + BOOKINGS + """,
+b AS (SELECT *, strftime(booking_date, '%Y-%m') AS month FROM bookings)
+SELECT CASE WHEN grouping(month) = 1 THEN 'ALL' ELSE month END AS month,
+       CASE WHEN grouping(vehicle_type) = 1 THEN 'ALL' ELSE vehicle_type END AS vehicle_type,
+       CASE WHEN grouping(booking_status) = 1 THEN 'ALL' ELSE booking_status END AS booking_status,
+       CASE WHEN grouping(payment_method) = 1 THEN 'ALL' ELSE payment_method END AS payment_method,
+       count(*) AS bookings, count(DISTINCT customer_id) AS customers, CAST(sum(booking_value) AS DECIMAL(28, 6)) AS booking_value
+FROM b GROUP BY CUBE (b.month, b.vehicle_type, b.booking_status, b.payment_method)"""
+
 STREAM_LATEST_BOOKING = "WITH" + TYPED_STAGE + """
 SELECT booking_date, booking_time, booking_id, booking_status, customer_id, vehicle_type, pickup_location, drop_location, avg_vtat, avg_ctat, cancelled_rides_by_customer, reason_for_cancelling_by_customer, cancelled_rides_by_driver, driver_cancellation_reason, incomplete_rides, incomplete_rides_reason, booking_value, ride_distance, driver_ratings, customer_rating, payment_method FROM (
     SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY load_id DESC, booking_date DESC NULLS FIRST, booking_time DESC NULLS LAST, booking_status DESC NULLS LAST, customer_id DESC NULLS LAST, vehicle_type DESC NULLS LAST, pickup_location DESC NULLS LAST, drop_location DESC NULLS LAST, avg_vtat DESC NULLS LAST, avg_ctat DESC NULLS LAST, cancelled_rides_by_customer DESC NULLS LAST, reason_for_cancelling_by_customer DESC NULLS LAST, cancelled_rides_by_driver DESC NULLS LAST, driver_cancellation_reason DESC NULLS LAST, incomplete_rides DESC NULLS LAST, incomplete_rides_reason DESC NULLS LAST, booking_value DESC NULLS LAST, ride_distance DESC NULLS LAST, driver_ratings DESC NULLS LAST, customer_rating DESC NULLS LAST, payment_method DESC NULLS LAST) AS rn
