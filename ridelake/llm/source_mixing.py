@@ -34,7 +34,7 @@ BLOCK = 1 << 15
 SHARD = 1 << 10
 """Blocks of an output shard, at most."""
 
-CHUNK = 50_000
+CHUNK = 5_000
 """Documents of a source that are numbered by one task, on average."""
 
 WEIGHTS = (5, 2, 1)
