@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .layout import FEED_COLUMNS, STAGE_COLUMNS
-from .plans import (analytics, approx, drift, forecast, keyed_star, landing, models, quality, star, typed,
-                    withdrawal)
+from .plans import (analytics, approx, daily_summary, drift, forecast, keyed_star, landing, models, quality, recovery,
+                    requests, star, typed, withdrawal)
 from .sources import tables
 from .sources.csv_text import parsed_records
 from .streaming import current, feed, first_seen, hourly
@@ -162,6 +162,17 @@ def booking_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.store.replace("booking_history", version_history(wh.staging(), wh.layout))
 
 
+def recover_quarantined_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all of staging, then add the bookings that only bad values kept out."""
+    wh = _wh(spark, data_dir, "recover_quarantined_bookings")
+    typed.incremental_load(wh)
+    return recovery.recover_quarantined_bookings(wh)
+
+
+def restate_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_summary.restate_daily_summary(_wh(spark, data_dir, "restate_daily_summary"))
+
+
 # -- star schema ----------------------------------------------------------------------------
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir, "dim_customer")
@@ -338,6 +349,11 @@ def monthly_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.monthly_customer_retention(_bookings(spark, data_dir))
 
 
+def unmet_demand_by_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per pickup location, and those that ended without a completed ride."""
+    return requests.unmet_demand_by_pickup(_bookings(spark, data_dir))
+
+
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary table behind the ride dashboard, with all subtotals."""
     wh = _wh(spark, data_dir, "dashboard_cube")

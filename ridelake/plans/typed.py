@@ -69,6 +69,16 @@ def quarantine_rows(casted: DataFrame, layout=FEED_LAYOUT) -> DataFrame:
             .select(*LINEAGE_COLUMNS, F.inline(_failure_list(layout))))
 
 
+def failing_rows(stage: DataFrame, layout=FEED_LAYOUT) -> DataFrame:
+    """Rows with a failing value, cast with just those values NULL; ``_failing`` lists their column and reason."""
+    rows = cast_stage(stage, layout).where(F.col("_failed")).withColumn("_failing", _failure_list(layout))
+    # A failing date, time or number is NULL already; text that is too long was only cut.
+    limited = {c.name for c in layout if c.typed_type == "VARCHAR" and c.max_length is not None}
+    bad = F.transform("_failing", lambda f: f["column"])
+    return rows.select(*[F.when(~F.array_contains(bad, c), F.col(c)).alias(c) if c in limited else F.col(c)
+                         for c in FEED_COLUMNS], *LINEAGE_COLUMNS, "_failing")
+
+
 def split_cast(stage: DataFrame, layout=FEED_LAYOUT) -> tuple[DataFrame, DataFrame]:
     casted = cast_stage(stage, layout)
     return good_rows(casted), quarantine_rows(casted, layout)
