@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .layout import FEED_COLUMNS, STAGE_COLUMNS
-from .plans import (analytics, approx, daily_summary, drift, forecast, keyed_star, landing, models, quality, recovery,
-                    requests, star, typed, withdrawal)
+from .plans import (analytics, approx, daily_summary, drift, erasure, forecast, keyed_star, landing, models, quality,
+                    recovery, requests, star, typed, withdrawal)
 from .sources import tables
 from .sources.csv_text import parsed_records
 from .streaming import current, feed, first_seen, hourly
@@ -149,6 +149,12 @@ def withdraw_load(spark: SparkSession, data_dir: str, load_id: int | None = None
     return withdrawal.withdraw_load(_wh(spark, data_dir, "withdraw_load"), load_id)
 
 
+def erase_customer(spark: SparkSession, data_dir: str, customer_id: str | None = None) -> DataFrame:
+    """Erase a customer everywhere; by default the one with the most staged rows."""
+    wh = _wh(spark, data_dir, "erase_customer")
+    return erasure.erase_customer(wh, customer_id or erasure.busiest_customer(wh.staging()))
+
+
 def upsert_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from .plans.changes import change_summary
     wh = _wh(spark, data_dir, "upsert_change_summary")

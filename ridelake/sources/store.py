@@ -76,6 +76,18 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return bool(self._versions(table))
 
+    def tables(self) -> list[str]:
+        """Names of all tables with a committed version, those in a folder as ``folder/name``."""
+        root = self._Path(self.root)
+        if not self._fs.exists(root):
+            return []
+        top = [s.getPath().getName() for s in self._fs.listStatus(root) if s.isDirectory()]
+        names = []
+        for name in top:
+            inner = [s.getPath().getName() for s in self._fs.listStatus(self._Path(f"{self.root}/{name}")) if s.isDirectory()]
+            names += [name, *(f"{name}/{i}" for i in inner if not i[:1].isdigit() and not i.startswith("_"))]
+        return sorted(n for n in names if self.exists(n))
+
     # -- reading and writing -----------------------------------------------------------
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         paths = self.current_paths(table)

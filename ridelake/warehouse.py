@@ -22,6 +22,7 @@ from .sources.store import TableStore
 STAGING = "stg_bookings"
 TYPED = "bookings"
 LOAD_LOG = "loads"
+LANDED = "landed_lines"
 
 FOLD = 0.1
 """Share of the typed table that merges may add beside it before the next one writes it out in full."""
@@ -101,7 +102,8 @@ class Warehouse:
                                          .otherwise(F.col("fetch_status"))))
 
     def lines(self) -> DataFrame:
-        return tables.lines(self.spark, self.data_dir)
+        """The landed files' lines: those of the data set, or what a job has rewritten them to."""
+        return self.store.read(LANDED) if self.store.exists(LANDED) else tables.lines(self.spark, self.data_dir)
 
     def rules(self) -> DataFrame:
         return tables.rules(self.spark, self.data_dir)
