@@ -6,14 +6,15 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ridelake import jobs
+from ridelake.layout import FEED_COLUMNS
 from ridelake.plans import star
 from ridelake.warehouse import Warehouse
 
 from .fixtures import EDGE, stage_rows, write_dataset
 
 
-def _build(spark, rows):
-    folder = write_dataset(spark, rows)
+def _build(spark, rows, current=None):
+    folder = write_dataset(spark, rows, current)
     # The edge data set has no rule table of its own; borrow the declared rules.
     spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "check_rules.parquet")).write.parquet(
         f"{folder}/check_rules.parquet")
@@ -50,6 +51,21 @@ def test_loading_twice_doubles_the_fact_only(spark):
     assert built["dim_customer"].count() == 5 and built["dim_driver"].count() == 6
 
 
+def test_rule_table_checks_count_failures(spark):
+    # Made-up typed bookings: an id held by two rows, one held by three, ids and texts around their limits.
+    def typed(booking_id, **values):
+        return tuple(booking_id if c == "booking_id" else values.get(c) for c in FEED_COLUMNS)
+
+    current = [typed("A"), typed("A"), typed("B"), typed("B"), typed("B"), typed(None), typed(None),
+               typed("i" * 50 + "  ", pickup_location="p" * 101, payment_method="m" * 51),
+               typed("i" * 51, pickup_location="p" * 100, payment_method="m" * 51, drop_location="d" * 101 + " ")]
+    wh = _build(spark, stage_rows(EDGE), current)
+    report = {r["rule_id"]: (r["failures"], r["passed"]) for r in star.rule_table_checks(wh).collect()}
+    # Rules 1 to 10 test the star, the others the lengths (11 to 20) and the key of the typed table.
+    failures = {3: 1, 5: 2, 6: 2, 9: 1, 11: 1, 15: 1, 16: 1, 20: 2, 21: 2}
+    assert report == {i: (failures.get(i, 0), i not in failures) for i in range(1, 22)}
+
+
 def test_rule_table_checks_cover_every_rule(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     report = jobs.rule_table_checks(spark, data_dir)
