@@ -60,10 +60,12 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
 
 
 def relationship_failures(child: DataFrame, column: str, parent: DataFrame, ref_column: str) -> DataFrame:
+    """Rows of ``child`` whose non-NULL value is not in ``parent``; each distinct value is looked up once."""
     refs = parent.select(F.col(ref_column).alias("_ref"))
-    orphans = (child.select(F.col(column).alias("_value")).where(F.col("_value").isNotNull())
-               .join(refs, F.col("_value") == F.col("_ref"), "left_anti"))
-    return orphans.agg(F.count(F.lit(1)).alias("failures"))
+    values = (child.select(F.col(column).alias("_value")).where(F.col("_value").isNotNull())
+              .groupBy("_value").agg(F.count(F.lit(1)).alias("_rows")))
+    orphans = values.join(refs, F.col("_value") == F.col("_ref"), "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures"))
 
 
 def evaluate(spark: SparkSession, rules: list[Rule], tables: dict[str, DataFrame]) -> DataFrame:
