@@ -29,7 +29,7 @@ def recover_quarantined_bookings(wh: Warehouse) -> DataFrame:
     failing = store.replace("failing_rows", failing_rows(wh.staging(), wh.layout))
     known = wh.typed().where("booking_id is not null").select("booking_id")
     missing = failing.where("booking_id is not null").join(known, "booking_id", "left_anti")
-    added = store.replace("recovered_bookings", latest_bookings(missing))
+    added = store.replace("recovered_bookings", latest_bookings(missing, failing.count()))
 
     place = ["booking_id", *LINEAGE_COLUMNS]
     store.replace("quarantine/unrecovered", failing.join(added.select(*place), place, "left_anti")
