@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.casts import lenient_value
 from ..functions.text import normal_form, trimmed
 from ..layout import FEED_LAYOUT, SUM_DECIMAL
+from ..operators.gathering import gathered
 from .typed import rebuild
 
 CODED = ("booking_status", "vehicle_type", "payment_method")
@@ -191,19 +192,27 @@ def driver_group_booking_stats(stage: DataFrame, c_mult: DataFrame, drivers: Dat
 
 
 CUBE = ("month", "vehicle_type", "booking_status", "payment_method")
+CUBE_ROWS_PER_TASK = 50_000
 
 
-def dashboard_cube(b: DataFrame) -> DataFrame:
+def dashboard_cube(b: DataFrame, rows: int = 0) -> DataFrame:
     """Bookings, distinct customers and value for every combination of month, vehicle, status and payment method.
 
     There is a row for each subset of the four dimensions; those outside it hold ``ALL``. Bookings
     are first counted per combination and customer, so only these counts are multiplied by
-    the 16 subsets.
+    the 16 subsets. A customer's counts stay in one task until each subset has one row per
+    combination and customer; ``rows``, about the number of bookings, sets the number of tasks.
     """
-    per_customer = (b.withColumn("month", F.date_format("booking_date", "yyyy-MM")).groupBy(*CUBE, "customer_id")
-                    .agg(_n().alias("n"), F.sum("booking_value").alias("value")))
-    cube = per_customer.cube(*CUBE).agg(
-        *(F.grouping(c).alias(f"all_{c}") for c in CUBE), F.sum("n").alias("bookings"),
-        F.count_distinct("customer_id").alias("customers"), F.sum("value").cast(SUM_DECIMAL).alias("booking_value"))
-    return cube.select(*(F.when(F.col(f"all_{c}") == 1, "ALL").otherwise(F.col(c)).alias(c) for c in CUBE),
+    of_customer = gathered(b.select(F.date_format("booking_date", "yyyy-MM").alias("month"), *CUBE[1:], "customer_id",
+                                    "booking_value"), rows, "customer_id", per_task=CUBE_ROWS_PER_TASK)
+    counts = of_customer.groupBy(*CUBE, "customer_id").agg(_n().alias("n"), F.sum("booking_value").alias("value"))
+    # Bit i of _all is set where dimension i is outside the subset.
+    subsets = counts.withColumn("_all", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE) - 1))))
+    outside = {c: F.col("_all").bitwiseAND(F.lit(2 ** i)) != 0 for i, c in enumerate(CUBE)}
+    per_customer = (subsets.select("_all", *(F.when(~outside[c], F.col(c)).alias(c) for c in CUBE), "customer_id", "n", "value")
+                    .groupBy("_all", *CUBE, "customer_id").agg(F.sum("n").alias("n"), F.sum("value").alias("value")))
+    cube = per_customer.groupBy("_all", *CUBE).agg(
+        F.sum("n").alias("bookings"), F.count("customer_id").alias("customers"),
+        F.sum("value").cast(SUM_DECIMAL).alias("booking_value"))
+    return cube.select(*(F.when(outside[c], "ALL").otherwise(F.col(c)).alias(c) for c in CUBE),
                        "bookings", "customers", "booking_value")
