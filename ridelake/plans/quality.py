@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.casts import lenient_value, parse_column, parse_date
 from ..functions.text import flag_set, missing_to_null, normal_form
 from ..layout import FEED_COLUMNS, FEED_LAYOUT, LINEAGE_COLUMNS, PARSED_COLUMNS, STAGE_COLUMNS, SUM_DECIMAL
+from ..operators.gathering import gathered
 from .star import dim_customer, dim_driver
 
 
@@ -210,14 +211,21 @@ def late_record_report(stage: DataFrame) -> DataFrame:
 
 
 def load_reconciliation(loads: DataFrame, stage: DataFrame) -> DataFrame:
-    per_load = stage.groupBy("load_id").agg(F.count(F.lit(1)).alias("staged_rows"),
-                                            F.count_distinct("booking_id").alias("distinct_bookings"))
-    distinct_rows = stage.groupBy("load_id", *FEED_COLUMNS).count().groupBy("load_id").agg(
-        F.count(F.lit(1)).alias("_distinct_rows"))
-    distinct_lines = stage.groupBy("load_id", "line_no").count().groupBy("load_id").agg(
-        F.count(F.lit(1)).alias("_distinct_lines"))
+    rows = stage.count()
+    # Equal records share load and booking, so each step groups within the tasks of the one before.
+    records = (gathered(stage, rows, "load_id", "booking_id").groupBy("load_id", *FEED_COLUMNS)
+               .agg(F.count(F.lit(1)).alias("_rows")))
+    per_booking = records.groupBy("load_id", "booking_id").agg(F.sum("_rows").alias("_rows"),
+                                                               F.count(F.lit(1)).alias("_records"))
+    per_load = per_booking.groupBy("load_id").agg(
+        F.sum("_rows").alias("staged_rows"), F.count("booking_id").alias("distinct_bookings"),
+        F.sum("_records").alias("_distinct_rows"))
+    distinct_lines = (gathered(stage.select("load_id", "line_no"), rows, "load_id", "line_no")
+                      .groupBy("load_id", "line_no").count().groupBy("load_id")
+                      .agg(F.count(F.lit(1)).alias("_distinct_lines")))
     j = (loads.select("load_id", "fetch_status").join(per_load, "load_id", "left")
-         .join(distinct_rows, "load_id", "left").join(distinct_lines, "load_id", "left"))
+         .join(distinct_lines, "load_id", "left"))
+
     def z(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("long")
 
@@ -239,5 +247,5 @@ def load_latency(loads: DataFrame) -> DataFrame:
 
 def dedupe_restaged_rows(stage: DataFrame) -> DataFrame:
     """Rows equal in all 23 columns collapse to one (NULL equal to NULL)."""
-    return stage.select(*STAGE_COLUMNS).distinct()
+    return gathered(stage.select(*STAGE_COLUMNS), stage.count(), "load_id", "line_no").distinct()
 
