@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..layout import STAGE_COLUMNS, STAGE_SCHEMA
+from ..operators.gathering import task_count
 
 
 def stage_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
@@ -33,8 +34,12 @@ def publish_load(stage: DataFrame, source_dir: str, load_id: int) -> None:
 
 
 def publish_all(stage: DataFrame, source_dir: str) -> None:
-    """Make every staged load visible at once, one folder per load."""
-    stage.select(*STAGE_COLUMNS).write.mode("errorifexists").partitionBy("load_id").parquet(source_dir)
+    """Make every staged load visible at once, one folder per load.
+
+    Writing by load sorts the rows of each task, so they are split into ranges of bounded size first.
+    """
+    ranges = stage.select(*STAGE_COLUMNS).repartitionByRange(task_count(stage.count()), "load_id", "line_no")
+    ranges.write.mode("errorifexists").partitionBy("load_id").parquet(source_dir)
 
 
 def load_ids(stage: DataFrame) -> list[int]:
