@@ -15,34 +15,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..layout import FEED_COLUMNS, FEED_LAYOUT
-from ..plans.typed import cast_stage, good_rows, quarantine_rows
+from ..operators.latest import booking_order, latest_per_key
+from ..plans.typed import checked_rows, failing_values
 from ..sources.store import TableStore
 
 TABLE = "stream_current"
 
 
-def _rank_key(df: DataFrame) -> F.Column:
-    rest = [c for c in FEED_COLUMNS if c not in ("booking_date", "booking_time", "booking_id")]
-    return F.struct(F.col("load_id").alias("_load"), F.col("booking_date").isNull().alias("_nodate"),
-                    *[F.col(c) for c in ["booking_date", "booking_time", *rest]])
-
-
-def best_per_booking(typed: DataFrame) -> DataFrame:
-    """One row per booking id: the maximum of the rank key (map-side pre-aggregated)."""
-    keyed = typed.where(F.col("booking_id").isNotNull()).select(
-        "booking_id", F.struct(_rank_key(typed).alias("k"), *[F.col(c) for c in FEED_COLUMNS]).alias("_r"))
-    best = keyed.groupBy("booking_id").agg(F.max("_r").alias("_r"))
-    return best.select(F.col("_r.k").alias("_key"), *[F.col(f"_r.{c}").alias(c) for c in FEED_COLUMNS])
+def best_per_booking(typed: DataFrame, rows: int) -> DataFrame:
+    """One row per booking id, with the load it came from."""
+    order = [F.col("load_id").desc(), *booking_order(FEED_COLUMNS, lineage=False)]
+    keyed = typed.where(F.col("booking_id").isNotNull()).select(*FEED_COLUMNS, "load_id")
+    return latest_per_key(keyed, ["booking_id"], order, rows)
 
 
 def append_batch(store: TableStore, batch: DataFrame, batch_id: int, layout=FEED_LAYOUT) -> None:
-    casted = cast_stage(batch, layout).persist()
+    checked = checked_rows(batch, layout).persist()
     try:
-        quarantine_rows(casted, layout).write.mode("overwrite").parquet(
+        failing_values(checked).write.mode("overwrite").parquet(
             store.path(f"quarantine/{TABLE}/batch={batch_id}"))
-        store.append(TABLE, best_per_booking(good_rows(casted)))
+        store.append(TABLE, best_per_booking(checked.where("_failing is null"), checked.count()))
     finally:
-        casted.unpersist()
+        checked.unpersist()
 
 
 def start_current_table(stream: DataFrame, store: TableStore, checkpoint: str, layout=FEED_LAYOUT):
@@ -54,9 +48,8 @@ def start_current_table(stream: DataFrame, store: TableStore, checkpoint: str, l
 
 
 def _best_rows(store: TableStore) -> DataFrame:
-    rest = [c for c in FEED_COLUMNS if c != "booking_id"]
-    return (store.read(TABLE).groupBy("booking_id").agg(F.max(F.struct("_key", *rest)).alias("_r"))
-            .select("_r._key", *[F.col("booking_id") if c == "booking_id" else F.col(f"_r.{c}") for c in FEED_COLUMNS]))
+    rows = store.read(TABLE)
+    return best_per_booking(rows, rows.count())
 
 
 def current_table(store: TableStore) -> DataFrame:
