@@ -49,6 +49,17 @@ def test_busy_customer_is_split_and_keeps_every_fact_row(spark, monkeypatch):
         assert fact.distinct().count() == 340
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ratings_are_looked_up_without_sorting_bookings(spark):
+    stage = _stage(spark, [{"booking_id": f"B{i}", "customer_id": f"C{i % 3}", "load_id": 1, "line_no": i} for i in range(9)])
+    fact = star.fact_booking(stage, star.dim_customer(stage), star.dim_driver(stage))
+    assert "ShuffledHashJoin" in _plan(fact) and "SortMergeJoin" not in _plan(fact)
+    assert fact.count() == 9
+
+
 def test_orphans_count_rows_not_values(spark):
     child = spark.createDataFrame([("a",), ("x",), ("x",), ("y",), (None,)], "v string")
     parent = spark.createDataFrame([("a",), ("a",)], "w string")
