@@ -60,6 +60,14 @@ def test_ratings_are_looked_up_without_sorting_bookings(spark):
     assert fact.count() == 9
 
 
+def test_new_ratings_only_move_bookings_of_their_customers(spark):
+    stage = _stage(spark, [{"booking_id": f"B{i}", "customer_id": f"C{i % 3}", "load_id": 1, "line_no": i} for i in range(9)])
+    added = spark.createDataFrame([("C1", 4), ("C1", 5)], "customer_id string, customer_rating int")
+    fact = star.fact_booking(stage, added, star.dim_driver(stage), customer_join="inner")
+    assert "LeftSemi" in _plan(fact)
+    assert sorted((r.booking_id, r.customer_rating) for r in fact.collect()) == [(b, n) for b in ("B1", "B4", "B7") for n in (4, 5)]
+
+
 def test_orphans_count_rows_not_values(spark):
     child = spark.createDataFrame([("a",), ("x",), ("x",), ("y",), (None,)], "v string")
     parent = spark.createDataFrame([("a",), ("a",)], "w string")
