@@ -210,11 +210,15 @@ def late_record_report(stage: DataFrame) -> DataFrame:
                     F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"), "max_days_late"))
 
 
+RECORDS_PER_TASK = 50_000
+"""Whole records are compared in smaller tasks, as each step keeps all texts of a task's records in memory."""
+
+
 def load_reconciliation(loads: DataFrame, stage: DataFrame) -> DataFrame:
     rows = stage.count()
     # Equal records share load and booking, so each step groups within the tasks of the one before.
-    records = (gathered(stage, rows, "load_id", "booking_id").groupBy("load_id", *FEED_COLUMNS)
-               .agg(F.count(F.lit(1)).alias("_rows")))
+    records = (gathered(stage, rows, "load_id", "booking_id", per_task=RECORDS_PER_TASK)
+               .groupBy("load_id", *FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_rows")))
     per_booking = records.groupBy("load_id", "booking_id").agg(F.sum("_rows").alias("_rows"),
                                                                F.count(F.lit(1)).alias("_records"))
     per_load = per_booking.groupBy("load_id").agg(

@@ -1,5 +1,7 @@
 """The work of a task stays bounded as tables grow, and results stay the same."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from ridelake.layout import STAGE_SCHEMA
@@ -68,6 +70,15 @@ def test_new_ratings_only_move_bookings_of_their_customers(spark):
     assert sorted((r.booking_id, r.customer_rating) for r in fact.collect()) == [(b, n) for b in ("B1", "B4", "B7") for n in (4, 5)]
 
 
+def test_whole_records_are_compared_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "RECORDS_PER_TASK", 1)
+    stage = _stage(spark, [{"booking_id": f"B{i}", "load_id": 1, "line_no": i} for i in range(20)])
+    loads = spark.createDataFrame([(1, "ok")], "load_id long, fetch_status string")
+    report = quality.load_reconciliation(loads, stage)
+    assert re.search(r"hashpartitioning\(load_id#\d+L?, booking_id#\d+, 21\)", _plan(report))
+    assert [tuple(r) for r in report.collect()] == [(1, "ok", 20, 20, 0, 0)]
+
+
 def test_orphans_count_rows_not_values(spark):
     child = spark.createDataFrame([("a",), ("x",), ("x",), ("y",), (None,)], "v string")
     parent = spark.createDataFrame([("a",), ("a",)], "w string")
