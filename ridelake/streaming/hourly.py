@@ -27,6 +27,7 @@ from ..sources.store import TableStore
 
 COUNTS = "stream_hourly_counts"
 MARKS = "stream_hourly_marks"
+EVENTS = "stream_hourly_events"
 ALLOWANCE = timedelta(hours=48)
 MARKS_SCHEMA = "batch_id long, load_id long, max_event_time timestamp_ntz"
 
@@ -56,25 +57,24 @@ def _merge(store: TableStore, batch: DataFrame, batch_id: int, allowance: timede
         done = store.read(COUNTS).agg(F.max("_batch")).first()[0]
         if done is not None and done >= batch_id:
             return  # this batch committed its counts before a restart
-    events = event_rows(batch).persist()
-    try:
-        mine = (events.groupBy("load_id").agg(F.max("event_time").alias("max_event_time"))
-                .select(F.lit(batch_id).cast("long").alias("batch_id"), "load_id", "max_event_time"))
-        store.append(MARKS, mine)
-        marks = store.read(MARKS).where(F.col("batch_id") <= batch_id)
-        # One row per load: its broadcast is bounded by the number of loads.
-        kept = (events.join(F.broadcast(load_watermarks(marks, allowance)), "load_id", "left")
-                .where(F.col("watermark").isNull() | (F.col("event_time") >= F.col("watermark"))))
-        counts = (kept.groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"),
-                               "booking_status")
-                  .agg(F.count(F.lit(1)).cast("long").alias("bookings")))
-        if store.exists(COUNTS):
-            counts = (store.read(COUNTS).drop("_batch").unionByName(counts)
-                      .groupBy("window_start", "booking_status")
-                      .agg(F.sum("bookings").cast("long").alias("bookings")))
-        store.replace(COUNTS, counts.withColumn("_batch", F.lit(batch_id).cast("long")))
-    finally:
-        events.unpersist()
+    # Written once and read twice: kept in memory, the events of a large batch would grow with it.
+    events = store.replace(EVENTS, event_rows(batch))
+    store.vacuum(EVENTS)
+    mine = (events.groupBy("load_id").agg(F.max("event_time").alias("max_event_time"))
+            .select(F.lit(batch_id).cast("long").alias("batch_id"), "load_id", "max_event_time"))
+    store.append(MARKS, mine)
+    marks = store.read(MARKS).where(F.col("batch_id") <= batch_id)
+    # One row per load: its broadcast is bounded by the number of loads.
+    kept = (events.join(F.broadcast(load_watermarks(marks, allowance)), "load_id", "left")
+            .where(F.col("watermark").isNull() | (F.col("event_time") >= F.col("watermark"))))
+    counts = (kept.groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"),
+                           "booking_status")
+              .agg(F.count(F.lit(1)).cast("long").alias("bookings")))
+    if store.exists(COUNTS):
+        counts = (store.read(COUNTS).drop("_batch").unionByName(counts)
+                  .groupBy("window_start", "booking_status")
+                  .agg(F.sum("bookings").cast("long").alias("bookings")))
+    store.replace(COUNTS, counts.withColumn("_batch", F.lit(batch_id).cast("long")))
 
 
 def start_hourly(stream: DataFrame, store: TableStore, checkpoint: str, allowance: timedelta = ALLOWANCE):

@@ -10,7 +10,8 @@ from ridelake.operators.latest import latest_per_key
 from ridelake.operators.upsert import with_changes
 from ridelake.plans import analytics, quality, star
 from ridelake.session import run_folder
-from ridelake.streaming import feed
+from ridelake.sources.store import TableStore
+from ridelake.streaming import feed, hourly
 
 
 def _stage(spark, rows):
@@ -79,6 +80,15 @@ def test_whole_records_are_compared_in_small_tasks(spark, monkeypatch):
     assert [tuple(r) for r in report.collect()] == [(1, "ok", 20, 20, 0, 0)]
 
 
+def test_streamed_events_are_written_not_kept_in_memory(spark):
+    store = TableStore(spark, run_folder(spark, "test-hourly"))
+    rows = [{"booking_date": "2026-01-02", "booking_time": t, "booking_status": "Completed", "load_id": 1, "line_no": i}
+            for i, t in enumerate(["10:05:00", "10:55:00", "11:00:00", "bad"])]
+    hourly._merge(store, _stage(spark, rows), 0, hourly.ALLOWANCE)
+    assert store.read(hourly.EVENTS).count() == 3
+    assert sorted((r.window_start.hour, r.bookings) for r in hourly.hourly_table(store).collect()) == [(10, 2), (11, 1)]
+
+
 def test_orphans_count_rows_not_values(spark):
     child = spark.createDataFrame([("a",), ("x",), ("x",), ("y",), (None,)], "v string")
     parent = spark.createDataFrame([("a",), ("a",)], "w string")
