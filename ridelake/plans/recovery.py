@@ -8,12 +8,12 @@ from pyspark.sql import types as T
 
 from ..layout import FEED_COLUMNS, LINEAGE_COLUMNS
 from ..warehouse import TYPED, Warehouse
-from .typed import QUARANTINE_COLUMNS, failing_rows, latest_bookings
+from .typed import QUARANTINE_COLUMNS, checked_rows, latest_bookings, with_values_emptied
 
 EMPTIED = "emptied_values"
 
 
-def recover_quarantined_bookings(wh: Warehouse) -> DataFrame:
+def recover_quarantined_bookings(wh: Warehouse, checked: DataFrame | None = None) -> DataFrame:
     """Add bookings to the typed table that it lacks only because of bad values; return the added rows.
 
     Each staged row with a bad value is read with just its bad values empty. Of a booking
@@ -21,12 +21,14 @@ def recover_quarantined_bookings(wh: Warehouse) -> DataFrame:
     changes, so a second run adds nothing. The ``emptied_values`` table lists what was
     emptied, with load, line and column; the bad values of all other rows stay in
     ``quarantine/unrecovered``. Rows without a usable booking id are among those.
+    ``checked`` may hold all of staging as a load has just parsed it (:func:`checked_rows`).
 
     The typed table is written last. A run that stops before can be repeated: it replaces
     what the stopped run noted about the same bookings.
     """
     store = wh.store
-    failing = store.replace("failing_rows", failing_rows(wh.staging(), wh.layout))
+    checked = checked_rows(wh.staging(), wh.layout) if checked is None else checked
+    failing = store.replace("failing_rows", with_values_emptied(checked, wh.layout))
     known = wh.typed().where("booking_id is not null").select("booking_id")
     missing = failing.where("booking_id is not null").join(known, "booking_id", "left_anti")
     added = store.replace("recovered_bookings", latest_bookings(missing, failing.count()))

@@ -41,6 +41,13 @@ def test_only_bad_values_are_emptied(spark):
     assert wh.typed().count() == 3
 
 
+def test_recovery_reuses_the_rows_that_the_load_parsed(spark, sf_small, monkeypatch):
+    parsed, cast = [], typed.cast_stage
+    monkeypatch.setattr(typed, "cast_stage", lambda *a: parsed.append(1) or cast(*a))
+    jobs.recover_quarantined_bookings(spark, sf_small)
+    assert len(parsed) == 1
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_recovered_bookings_are_those_with_only_failing_rows(spark, scale):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
