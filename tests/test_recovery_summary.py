@@ -41,10 +41,12 @@ def test_only_bad_values_are_emptied(spark):
     assert wh.typed().count() == 3
 
 
-def test_recovery_reuses_the_rows_that_the_load_parsed(spark, sf_small, monkeypatch):
+def test_recovery_reuses_the_rows_that_the_load_parsed(spark, monkeypatch):
+    rows = stage_rows([dict(booking_id="A"), dict(booking_id="B", booking_date="never")])
     parsed, cast = [], typed.cast_stage
     monkeypatch.setattr(typed, "cast_stage", lambda *a: parsed.append(1) or cast(*a))
-    jobs.recover_quarantined_bookings(spark, sf_small)
+    added = jobs.recover_quarantined_bookings(spark, write_dataset(spark, rows, current_rows=[], loads=[]))
+    assert [r.booking_id for r in added.collect()] == ["B"]
     assert len(parsed) == 1
 
 
